@@ -36,9 +36,9 @@ def short_decimal_text(c: Column) -> Column:
     return F.regexp_replace(s, "(\\.[0-9])0$", "$1")
 
 
-def generate_books(spark: SparkSession, n: int, seed: int) -> DataFrame:
+def generate_books(spark: SparkSession, n: int, seed: int, num_partitions: int | None = None) -> DataFrame:
     """n catalogue rows in the staging layout, ids '1' to 'n', all passing the books rules."""
-    rows = spark.range(1, n + 1).withColumnRenamed("id", "i")
+    rows = spark.range(1, n + 1, numPartitions=num_partitions).withColumnRenamed("id", "i")
     i = F.col("i")
     cents = uniform_int(seed, "price", i, 1000, 5000)
     net = (cents / F.lit(100)).cast("decimal(18,2)")
@@ -58,15 +58,15 @@ def generate_books(spark: SparkSession, n: int, seed: int) -> DataFrame:
     )
 
 
-def generate_clients(spark: SparkSession, n: int, seed: int) -> DataFrame:
+def generate_clients(spark: SparkSession, n: int, seed: int, num_partitions: int | None = None) -> DataFrame:
     """n clients numbered 0 to n - 1, each with one ten-digit tax number."""
-    rows = spark.range(n).withColumnRenamed("id", "i")
+    rows = spark.range(0, n, numPartitions=num_partitions).withColumnRenamed("id", "i")
     return rows.select(F.format_string("Klient %d", F.col("i")).alias("client_name"),
                        uniform_int(seed, "nip", F.col("i"), NIP_LOW, NIP_HIGH).cast("string").alias("client_nip"))
 
 
 def generate_sales(spark: SparkSession, n: int, books: DataFrame, clients: DataFrame,
-                   as_of: dt.date, seed: int) -> DataFrame:
+                   as_of: dt.date, seed: int, num_partitions: int | None = None) -> DataFrame:
     """n sales against generated books and clients, passing every sales rule for ``as_of``.
 
     Each sale draws a client number and a book id, then fetches them with
@@ -74,7 +74,7 @@ def generate_sales(spark: SparkSession, n: int, books: DataFrame, clients: DataF
     """
     n_books = books.count()
     n_clients = clients.count()
-    rows = spark.range(1, n + 1).withColumnRenamed("id", "i")
+    rows = spark.range(1, n + 1, numPartitions=num_partitions).withColumnRenamed("id", "i")
     i = F.col("i")
     draws = rows.select(
         ((i * F.lit(ID_MULTIPLIER)) % F.lit(ID_MODULUS)).cast("string").alias("sales_id"),
