@@ -430,3 +430,23 @@ def generate_sales(spark, folder, seed: int = 1, n: int | None = None, as_of=Non
     books = generate_books(spark, folder, seed)
     clients_df = generate_clients(spark, folder, seed)
     return generate.generate_sales(spark, max(int(n), 1), books, clients_df, as_of, seed)
+
+
+# ---- jobs with side effects --------------------------------------------------------
+
+def log_suite_failures(spark, folder):
+    from booktrail.plans.load_cycle import log_suite_failures as run
+    t, checks = _checks(spark, folder)
+    return run(t.sale_feed, t.book_feed, t.load_batches, t.audit_errors, checks)
+
+
+def run_sales_load(spark, folder, load_id: int | None = None, out_dir: str | None = None):
+    """The whole cycle for one load, written under a fresh folder beside the session's checkpoints."""
+    from booktrail.plans.load_cycle import run_sales_load as run
+    from booktrail.session import scratch_path
+    t = _t(spark, folder)
+    load_id = load_id if load_id is not None else default_sales_load(t.load_batches)
+    out_dir = out_dir or scratch_path(spark, "sales-load")
+    entries = run(spark, t.sale_feed, t.book_feed, t.load_batches, t.sale_facts, t.audit_errors,
+                  load_id, out_dir)
+    return entries.select("error_log_id", "rule", "logged_value")
