@@ -13,12 +13,13 @@ net_matches, gross_matches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from booktrail.functions.text import (breaks_nonnegative_id, differs, gross_of, is_blank,
                                       parse_iso_date, parse_number, rtrim_spaces)
 from booktrail.operators.catalogue import BOOK_KEY, catalogue_for_sales
+from booktrail.operators.relational import broadcast_if_small
 from booktrail.schemas import SALES
 
 LINE = ["load_id", "line_no"]
@@ -65,19 +66,21 @@ def gross_breaks(brutto: Column, netto: Column, vat: Column) -> Column:
 def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame) -> DataFrame:
     """Distinct staged sales lines with their catalogue lines and every rule flag.
 
-    One shuffle on (load_id, sales id) both drops repeated deliveries and
-    counts lines per id; a second brings each line its catalogue lines.
+    The staged rows are shuffled once, by a distinct over the whole row
+    (copies of a line are equal in every column, and map-side combining
+    drops most copies before the shuffle). Repeated ids are counted with a
+    partially aggregated count per (load, id), so one id on a third of all
+    lines still never gathers in one task. The repeated keys and the
+    catalogue are joined back; each is broadcast only after measuring it.
     """
-    sid = rtrim_spaces("sales_id")
-    lines = (sales.withColumn("sid_key", sid)
-             .repartition("load_id", "sid_key")
-             .dropDuplicates(["load_id", "sid_key", "line_no"]))
-    lines = lines.withColumn("sid_lines", F.count(F.lit(1)).over(
-        Window.partitionBy("load_id", "sid_key")))
+    lines = sales.withColumn("sid_key", rtrim_spaces("sales_id")).distinct()
+    repeated = (lines.groupBy("load_id", "sid_key").agg(F.count(F.lit(1)).alias("sid_lines"))
+                .filter(F.col("sid_lines") >= 2))
     lines = (lines.withColumn(BOOK_KEY, rtrim_spaces("book_id"))
              .join(batches.select("load_id", "received_at", "as_of"), "load_id", "left"))
-    cat = catalogue_for_sales(lines, books, batches)
-    j = lines.join(cat, ["load_id", BOOK_KEY], "left")
+    cat = broadcast_if_small(catalogue_for_sales(lines, books, batches))
+    j = (lines.join(broadcast_if_small(repeated), ["load_id", "sid_key"], "left")
+         .join(cat, ["load_id", BOOK_KEY], "left"))
     books_arr = F.col("books")
     n_books = F.coalesce(F.size(books_arr), F.lit(0))
     price_bad = F.coalesce(F.exists(books_arr, lambda b: differs(
@@ -87,7 +90,7 @@ def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame) ->
     today = F.date_format("as_of", "yyyy-MM-dd")
     return j.select(
         "*",
-        (F.col("sid_lines") >= 2).alias("r_unique"),
+        F.col("sid_lines").isNotNull().alias("r_unique"),
         breaks_nonnegative_id("sales_id").alias("r_nonnegative"),
         F.coalesce(F.col("sale_date") >= today, F.lit(False)).alias("r_date"),
         (n_books == 0).alias("r_book"),
@@ -121,22 +124,27 @@ def first_failures(failures: DataFrame, loads: DataFrame) -> DataFrame:
     """Per load: first failing rule, its violating line count and sorted distinct values.
 
     ``loads`` lists every load to report, with ``has_lines``; a load without
-    lines fails rule 1 with no logged values.
+    lines fails rule 1 with no logged values. Counts per (load, rule) are
+    partial aggregates; values are gathered only for each load's first
+    failing rule, after de-duplication.
     """
-    per_rule = failures.groupBy("load_id", "rule").agg(
-        F.count(F.lit(1)).alias("violating_lines"),
-        F.array_sort(F.collect_set("value")).alias("logged_values"))
+    per_rule = failures.groupBy("load_id", "rule").agg(F.count(F.lit(1)).alias("violating_lines"))
     first = per_rule.groupBy("load_id").agg(
-        F.min_by(F.struct("rule", "violating_lines", "logged_values"), "rule").alias("f"))
+        F.min_by(F.struct("rule", "violating_lines"), "rule").alias("f")).select(
+        "load_id", F.col("f.rule").alias("rule"), F.col("f.violating_lines").alias("violating_lines"))
+    first = broadcast_if_small(first)
+    values = (failures.join(first.select("load_id", "rule"), ["load_id", "rule"], "left_semi")
+              .select("load_id", "value").distinct()
+              .groupBy("load_id").agg(F.array_sort(F.collect_list("value")).alias("logged_values")))
     empty_values = F.array().cast("array<string>")
-    j = loads.join(first, "load_id", "left")
-    rule = F.when(~F.col("has_lines"), F.lit(1)).otherwise(F.col("f.rule"))
+    j = loads.join(first, "load_id", "left").join(values, "load_id", "left")
+    rule = F.when(~F.col("has_lines"), F.lit(1)).otherwise(F.col("rule"))
     return j.select(
         "load_id", rule.alias("first_failed_rule"),
-        F.when(~F.col("has_lines"), F.lit(0)).otherwise(F.coalesce(F.col("f.violating_lines"), F.lit(0)))
+        F.when(~F.col("has_lines"), F.lit(0)).otherwise(F.coalesce(F.col("violating_lines"), F.lit(0)))
         .cast("bigint").alias("violating_lines"),
         F.when(~F.col("has_lines"), empty_values)
-        .otherwise(F.coalesce(F.col("f.logged_values"), empty_values)).alias("logged_values"))
+        .otherwise(F.coalesce(F.col("logged_values"), empty_values)).alias("logged_values"))
 
 
 def sales_loads(batches: DataFrame, sales: DataFrame) -> DataFrame:
@@ -203,10 +211,12 @@ def quarantine_sales(checks: DataFrame) -> DataFrame:
 
 def book_line_checks(books: DataFrame, batch_key: list[str]) -> DataFrame:
     """Distinct catalogue lines of each batch with the books rule flags."""
-    lines = books.withColumn(BOOK_KEY, rtrim_spaces("book_id")).dropDuplicates(batch_key + ["line_no"])
-    w = Window.partitionBy(*batch_key, BOOK_KEY)
-    return lines.select("*", (F.count(F.lit(1)).over(w) >= 2).alias("r_unique"),
-                        breaks_nonnegative_id("book_id").alias("r_nonnegative"))
+    lines = books.withColumn(BOOK_KEY, rtrim_spaces("book_id")).distinct()
+    repeated = (lines.groupBy(*batch_key, BOOK_KEY).agg(F.count(F.lit(1)).alias("key_lines"))
+                .filter(F.col("key_lines") >= 2))
+    return lines.join(broadcast_if_small(repeated), batch_key + [BOOK_KEY], "left").select(
+        "*", F.col("key_lines").isNotNull().alias("r_unique"),
+        breaks_nonnegative_id("book_id").alias("r_nonnegative"))
 
 
 _BOOK_LINE_RULES = [(2, "r_unique", BOOK_KEY), (3, "r_nonnegative", BOOK_KEY)]
