@@ -27,7 +27,7 @@ def arrival(batches: DataFrame) -> DataFrame:
 
 def book_lines(books: DataFrame) -> DataFrame:
     """Distinct staged catalogue lines keyed by book id without trailing spaces."""
-    return books.distinct().withColumn(BOOK_KEY, rtrim_spaces("book_id"))
+    return books.repartition("load_id", "line_no").distinct().withColumn(BOOK_KEY, rtrim_spaces("book_id"))
 
 
 def catalogue_loads(requests: DataFrame, books: DataFrame, batches: DataFrame) -> DataFrame:

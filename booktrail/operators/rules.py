@@ -20,6 +20,7 @@ from booktrail.functions.text import (breaks_nonnegative_id, differs, gross_of,
                                       parse_iso_date, parse_number, rtrim_spaces)
 from booktrail.operators.catalogue import BOOK_KEY, catalogue_for_sales
 from booktrail.operators.relational import broadcast_if_small
+from booktrail.operators.staging import distinct_lines
 from booktrail.schemas import SALES
 
 LINE = ["load_id", "line_no"]
@@ -63,22 +64,25 @@ def gross_breaks(brutto: Column, netto: Column, vat: Column) -> Column:
     return F.coalesce(parse_number(brutto) != expected_brutto(netto, vat), F.lit(True))
 
 
-def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame) -> DataFrame:
+def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame,
+                      catalogue: DataFrame | None = None) -> DataFrame:
     """Distinct staged sales lines with their catalogue lines and every rule flag.
 
-    The staged rows are shuffled once, by a distinct over the whole row
-    (copies of a line are equal in every column, and map-side combining
-    drops most copies before the shuffle). Repeated ids are counted with a
+    The staged rows are shuffled once, on (load_id, line_no), and copies of
+    a line (equal in every column) are dropped there. Repeated ids are counted with a
     partially aggregated count per (load, id), so one id on a third of all
     lines still never gathers in one task. The repeated keys and the
     catalogue are joined back; each is broadcast only after measuring it.
+    ``catalogue`` replaces the as-of catalogue with given (load_id,
+    book_key, books) rows. The distinct lines feed the two size checks and the result, so they are
+    persisted (memory and disk) rather than shuffled three times.
     """
-    lines = sales.withColumn("sid_key", rtrim_spaces("sales_id")).distinct()
+    lines = distinct_lines(sales).withColumn("sid_key", rtrim_spaces("sales_id")).persist()
     repeated = (lines.groupBy("load_id", "sid_key").agg(F.count(F.lit(1)).alias("sid_lines"))
                 .filter(F.col("sid_lines") >= 2))
     lines = (lines.withColumn(BOOK_KEY, rtrim_spaces("book_id"))
              .join(batches.select("load_id", "received_at", "as_of"), "load_id", "left"))
-    cat = broadcast_if_small(catalogue_for_sales(lines, books, batches))
+    cat = broadcast_if_small(catalogue if catalogue is not None else catalogue_for_sales(lines, books, batches))
     j = (lines.join(broadcast_if_small(repeated), ["load_id", "sid_key"], "left")
          .join(cat, ["load_id", BOOK_KEY], "left"))
     books_arr = F.col("books")
@@ -126,8 +130,10 @@ def first_failures(failures: DataFrame, loads: DataFrame) -> DataFrame:
     ``loads`` lists every load to report, with ``has_lines``; a load without
     lines fails rule 1 with no logged values. Counts per (load, rule) are
     partial aggregates; values are gathered only for each load's first
-    failing rule, after de-duplication.
+    failing rule, after de-duplication. The failures (violating lines only)
+    are persisted, since both steps read them.
     """
+    failures = failures.persist()
     per_rule = failures.groupBy("load_id", "rule").agg(F.count(F.lit(1)).alias("violating_lines"))
     first = per_rule.groupBy("load_id").agg(
         F.min_by(F.struct("rule", "violating_lines"), "rule").alias("f")).select(
@@ -211,7 +217,7 @@ def quarantine_sales(checks: DataFrame) -> DataFrame:
 
 def book_line_checks(books: DataFrame, batch_key: list[str]) -> DataFrame:
     """Distinct catalogue lines of each batch with the books rule flags."""
-    lines = books.withColumn(BOOK_KEY, rtrim_spaces("book_id")).distinct()
+    lines = distinct_lines(books).withColumn(BOOK_KEY, rtrim_spaces("book_id"))
     repeated = (lines.groupBy(*batch_key, BOOK_KEY).agg(F.count(F.lit(1)).alias("key_lines"))
                 .filter(F.col("key_lines") >= 2))
     return lines.join(broadcast_if_small(repeated), batch_key + [BOOK_KEY], "left").select(

@@ -83,18 +83,24 @@ def id_duplicates(staged: DataFrame, key: str) -> DataFrame:
 
 
 def dedupe_lines(staged: DataFrame, spec: StagingSpec) -> DataFrame:
-    """One row per (load_id, line_no) with its columns and the number of copies."""
-    return staged.groupBy(*LINE).agg(
-        *[F.first(c).alias(c) for c in spec.names],
-        F.count(F.lit(1)).alias("copies"))
+    """One row per (load_id, line_no) with its columns and the number of copies.
+
+    Copies of a line are equal in every column, so grouping by the whole row
+    gives one group per line; hashing on (load_id, line_no) first keeps the
+    copies of a line together, and a line can never be a hot key.
+    """
+    return (staged.repartition(*LINE).groupBy(*LINE, *spec.names)
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .select(*LINE, *spec.names, "copies"))
 
 
 def distinct_lines(staged: DataFrame) -> DataFrame:
     """Staged lines with repeated deliveries of a (load_id, line_no) dropped.
 
-    Copies of a line are equal, so any one of them represents it.
+    Copies of a line are equal in every column, so a distinct over the row,
+    inside a shuffle on (load_id, line_no), keeps one of them.
     """
-    return staged.dropDuplicates(LINE)
+    return staged.repartition(*LINE).distinct()
 
 
 def _nonempty_data_line(raw: Column, line_no: Column) -> Column:
