@@ -23,6 +23,14 @@ def fact_tsv_lines(fact: DataFrame) -> DataFrame:
     return fact.select("sales_id", F.concat_ws("\t", *[F.coalesce(v, F.lit("")) for v in values]).alias("line"))
 
 
+def unsafe_rows(fact: DataFrame) -> DataFrame:
+    """Fact rows with a text value holding a tab, carriage return or line feed."""
+    bad = F.lit(False)
+    for c in ("country", "sale_month", "sales_id", "client_name", "client_nip", "book_id", "quantity_sold"):
+        bad = bad | F.coalesce(F.col(c).rlike("[\t\r\n]"), F.lit(False))
+    return fact.filter(bad)
+
+
 def export_fact_tsv(spark: SparkSession, fact: DataFrame, target: str) -> None:
     """Write the fact table as a UTF-8 TSV with a header, CRLF line ends, ordered by sales_id.
 
@@ -31,10 +39,7 @@ def export_fact_tsv(spark: SparkSession, fact: DataFrame, target: str) -> None:
     before anything is written; an existing ``target`` is replaced only once
     the new output is complete.
     """
-    bad = F.lit(False)
-    for c in ("country", "sale_month", "sales_id", "client_name", "client_nip", "book_id", "quantity_sold"):
-        bad = bad | F.coalesce(F.col(c).rlike("[\t\r\n]"), F.lit(False))
-    if fact.filter(bad).limit(1).count() > 0:
+    if unsafe_rows(fact).limit(1).count() > 0:
         raise ExportError("a fact value contains a tab, carriage return or line feed")
     write_lines(spark, fact_tsv_lines(fact), target, header="\t".join(FACT_EXPORT_ORDER),
                 line_sep="\r\n", order=["sales_id"])

@@ -120,8 +120,12 @@ def report_by_country_xml(spark, folder):
 
 
 def export_fact_tsv(spark, folder):
-    from booktrail.plans.exports import fact_tsv_lines
-    return fact_tsv_lines(_t(spark, folder).sale_facts)
+    """Export lines; fails, as the file export does, when a value holds a tab, CR or LF."""
+    from booktrail.plans.exports import ExportError, fact_tsv_lines, unsafe_rows
+    facts = _t(spark, folder).sale_facts
+    if unsafe_rows(facts).limit(1).count() > 0:
+        raise ExportError("a fact value contains a tab, carriage return or line feed")
+    return fact_tsv_lines(facts)
 
 
 # ---- error log -----------------------------------------------------------------
