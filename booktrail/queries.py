@@ -328,7 +328,7 @@ def late_sales_by_load(spark, folder):
     d = parse_iso_date("sale_date")
     lines = (t.sale_feed.join(t.load_batches.select("load_id", "as_of"), "load_id")
              .filter(d < F.date_sub("as_of", 30))
-             .dropDuplicates(["load_id", "line_no"]))
+             .distinct())
     net = F.when(F.col("netto_value").rlike(r"^[0-9]+(\.[0-9]{1,2})?$"),
                  F.col("netto_value").try_cast("decimal(18,2)"))
     return lines.groupBy("load_id", F.date_format(d, "yyyyMM").alias("sale_month")).agg(
@@ -377,10 +377,15 @@ def fact_change_summary(spark, folder):
 
 
 def default_as_of_time(batches: DataFrame):
-    """Middle sales load's arrival: the default point in time for fact_as_of."""
+    """Middle sales load's arrival (the lower median): the default point in time for fact_as_of.
+
+    An exact discrete percentile, computed as one aggregate on the executors.
+    """
     loads = batches.filter((F.col("kind") == "sales") & (F.col("layout") == "rows"))
-    times = [r.received_at for r in loads.select("received_at").orderBy("received_at").collect()]
-    return times[(len(times) - 1) // 2] if times else None
+    micros = loads.select(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(received_at))")
+                          .alias("m")).first()[0]
+    return None if micros is None else loads.sparkSession.range(1).select(
+        F.timestamp_micros(F.lit(int(micros))).alias("t")).first()[0]
 
 
 def fact_as_of(spark, folder, as_of_time=None):
