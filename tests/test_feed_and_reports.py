@@ -133,3 +133,31 @@ def test_export_refuses_tabs(spark, scratch):
     except ExportError:
         pass
     assert not os.path.exists(target)
+
+
+def test_delimited_round_trip_keeps_quotes_and_empty_fields(spark, scratch):
+    from booktrail.plans.publish import write_generated
+    from booktrail.schemas import BOOKS
+    from booktrail.sources.files import read_delimited
+
+    # Made-up catalogue rows for the test, with quotes, empty fields and Polish letters.
+    rows = [("1", '"Tides"', "Sam Reed", "", "", "ENG", "16.5", "0.23", "20.3"),
+            ("2", "Żółw & <co>", "Łucja", "Poetry", "a, b", "PL", "10.0", "0.08", "10.8")]
+    df = spark.createDataFrame(rows, BOOKS.schema())
+    target = os.path.join(scratch, "books_tsv")
+    write_generated(spark, df, target, F.col("book_id").cast("bigint"))
+    back = read_delimited(spark, target, BOOKS).drop("_corrupt_record")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_tables_are_created_once_and_truncated(spark, scratch):
+    from booktrail.plans.tables import ensure_tables, truncate_table
+
+    root = os.path.join(scratch, "db")
+    assert len(ensure_tables(spark, root)) == 5
+    spark.createDataFrame([(1, "x")], "error_log_id bigint, error_description string") \
+        .write.mode("append").parquet(os.path.join(root, "error_log_details"))
+    assert ensure_tables(spark, root) == []
+    assert spark.read.parquet(os.path.join(root, "error_log_details")).count() == 1
+    truncate_table(spark, root, "error_log_details")
+    assert spark.read.parquet(os.path.join(root, "error_log_details")).count() == 0
