@@ -106,7 +106,7 @@ def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame,
 
 
 # Rule number, flag column and logged value of each line-level sales rule.
-_SALES_LINE_RULES = [
+SALES_LINE_RULES = [
     (2, "r_unique", "sid_key"),
     (3, "r_nonnegative", "sid_key"),
     (4, "r_date", "sale_date"),
@@ -117,7 +117,7 @@ _SALES_LINE_RULES = [
 ]
 
 
-def _line_failures(checks: DataFrame, rules) -> DataFrame:
+def line_failures(checks: DataFrame, rules) -> DataFrame:
     """(load_id, line_no, rule, value) for every rule a line breaks."""
     hits = F.filter(F.array(*[F.when(F.col(flag), F.struct(F.lit(n).alias("rule"), F.col(v).cast("string").alias("value")))
                               for n, flag, v in rules]), lambda x: x.isNotNull())
@@ -165,7 +165,7 @@ def sales_loads(batches: DataFrame, sales: DataFrame) -> DataFrame:
 def validate_sales_suite(sales: DataFrame, books: DataFrame, batches: DataFrame,
                          checks: DataFrame | None = None) -> DataFrame:
     checks = checks if checks is not None else sales_line_checks(sales, books, batches)
-    res = first_failures(_line_failures(checks, _SALES_LINE_RULES), sales_loads(batches, sales))
+    res = first_failures(line_failures(checks, SALES_LINE_RULES), sales_loads(batches, sales))
     return res.select("load_id", F.col("first_failed_rule").cast("int"), "violating_lines", "logged_values")
 
 
@@ -174,13 +174,13 @@ def rule_counts_all(sales: DataFrame, books: DataFrame, batches: DataFrame,
     """Lines breaking each of the eight sales rules per load, zeros included."""
     checks = checks if checks is not None else sales_line_checks(sales, books, batches)
     per_load = checks.groupBy("load_id").agg(
-        *[F.count_if(F.col(flag)).alias(f"c{n}") for n, flag, _ in _SALES_LINE_RULES])
+        *[F.count_if(F.col(flag)).alias(f"c{n}") for n, flag, _ in SALES_LINE_RULES])
     loads = batches.filter((F.col("kind") == "sales") & (F.col("layout") == "rows")).select("load_id")
     j = loads.join(per_load, "load_id", "left")
     counts = F.array(
         F.struct(F.lit(1).alias("rule"), F.when(F.col("c2").isNull(), 1).otherwise(0).cast("bigint").alias("n")),
         *[F.struct(F.lit(n).alias("rule"), F.coalesce(F.col(f"c{n}"), F.lit(0)).cast("bigint").alias("n"))
-          for n, _, _ in _SALES_LINE_RULES])
+          for n, _, _ in SALES_LINE_RULES])
     return j.select("load_id", F.inline(counts)).select(
         "load_id", F.col("rule").cast("int"), F.col("n").alias("violating_lines"))
 
@@ -225,14 +225,14 @@ def book_line_checks(books: DataFrame, batch_key: list[str]) -> DataFrame:
         breaks_nonnegative_id("book_id").alias("r_nonnegative"))
 
 
-_BOOK_LINE_RULES = [(2, "r_unique", BOOK_KEY), (3, "r_nonnegative", BOOK_KEY)]
+BOOK_LINE_RULES = [(2, "r_unique", BOOK_KEY), (3, "r_nonnegative", BOOK_KEY)]
 
 
 def validate_books_suite(books: DataFrame) -> DataFrame:
     """First failing books rule per load in the staged catalogue rows."""
     checks = book_line_checks(books, ["load_id"])
     loads = books.select("load_id").distinct().withColumn("has_lines", F.lit(True))
-    res = first_failures(_line_failures(checks, _BOOK_LINE_RULES), loads)
+    res = first_failures(line_failures(checks, BOOK_LINE_RULES), loads)
     names = F.array(*[F.lit(r) for r in BOOK_RULES])
     return res.select("load_id",
                       F.when(F.col("first_failed_rule").isNotNull(),

@@ -45,7 +45,7 @@ def _books_failure(catalogue: DataFrame) -> DataFrame:
     """(rule name, logged value) rows of the books suite's first failure on one catalogue."""
     checks = rules.book_line_checks(catalogue.withColumn("_batch", F.lit(0)), ["_batch"])
     checks = checks.withColumn("load_id", F.col("_batch"))
-    fails = rules._line_failures(checks, rules._BOOK_LINE_RULES)
+    fails = rules.line_failures(checks, rules.BOOK_LINE_RULES)
     loads = catalogue.agg((F.count(F.lit(1)) > 0).alias("has_lines")).select(
         F.lit(0).alias("load_id"), "has_lines")
     first = rules.first_failures(fails, loads)
@@ -69,7 +69,7 @@ def suite_failures(sales: DataFrame, books: DataFrame, batches: DataFrame, load_
     loads = batches.filter(F.col("load_id") == load_id).select("load_id").join(
         batch.select("load_id").distinct().withColumn("has_lines", F.lit(True)), "load_id", "left") \
         .select("load_id", F.coalesce("has_lines", F.lit(False)).alias("has_lines"))
-    first = rules.first_failures(rules._line_failures(checks, rules._SALES_LINE_RULES), loads)
+    first = rules.first_failures(rules.line_failures(checks, rules.SALES_LINE_RULES), loads)
     return books_part.unionByName(_explode_first(first, rules.SALES_RULES, "sales")), checks
 
 

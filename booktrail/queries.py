@@ -243,7 +243,7 @@ def book_price_changes(spark, folder):
 
 # ---- sales rules ----------------------------------------------------------------------
 
-def _checks(spark, folder):
+def _sales_checks(spark, folder):
     t = _t(spark, folder)
     return t, rules.sales_line_checks(t.sale_feed, t.book_feed, t.load_batches)
 
@@ -253,17 +253,17 @@ def validate_books_suite(spark, folder):
 
 
 def validate_sales_suite(spark, folder):
-    t, checks = _checks(spark, folder)
+    t, checks = _sales_checks(spark, folder)
     return rules.validate_sales_suite(t.sale_feed, t.book_feed, t.load_batches, checks)
 
 
 def rule_counts_all(spark, folder):
-    t, checks = _checks(spark, folder)
+    t, checks = _sales_checks(spark, folder)
     return rules.rule_counts_all(t.sale_feed, t.book_feed, t.load_batches, checks)
 
 
 def quarantine_sales(spark, folder):
-    return rules.quarantine_sales(_checks(spark, folder)[1])
+    return rules.quarantine_sales(_sales_checks(spark, folder)[1])
 
 
 def sale_dates_not_past(spark, folder):
@@ -274,13 +274,13 @@ def sale_dates_not_past(spark, folder):
 
 
 def sale_book_missing(spark, folder):
-    _, checks = _checks(spark, folder)
+    _, checks = _sales_checks(spark, folder)
     return checks.filter(F.col("r_book")).select("load_id", "line_no", "book_id")
 
 
 def sale_price_mismatch(spark, folder):
     from booktrail.functions.text import differs, rtrim_spaces
-    _, checks = _checks(spark, folder)
+    _, checks = _sales_checks(spark, folder)
     pairs = checks.select("load_id", "line_no", "unit_price", F.explode("books").alias("b"))
     return (pairs.filter(differs(rtrim_spaces("unit_price"), rtrim_spaces(F.col("b.netto_value"))))
             .select("load_id", "line_no", F.col("b.book_load_id").alias("book_load_id"),
@@ -289,14 +289,14 @@ def sale_price_mismatch(spark, folder):
 
 
 def sale_net_mismatch(spark, folder):
-    _, checks = _checks(spark, folder)
+    _, checks = _sales_checks(spark, folder)
     return checks.filter(F.col("r_net")).select(
         "load_id", "line_no", "netto_value",
         rules.expected_netto(F.col("unit_price"), F.col("quantity_sold")).alias("expected_netto"))
 
 
 def sale_gross_mismatch(spark, folder):
-    _, checks = _checks(spark, folder)
+    _, checks = _sales_checks(spark, folder)
     pairs = checks.select("load_id", "line_no", "netto_value", "brutto_value", F.explode("books").alias("b"))
     return (pairs.filter(rules.gross_breaks(F.col("brutto_value"), F.col("netto_value"), F.col("b.vat")))
             .select("load_id", "line_no", F.col("b.book_load_id").alias("book_load_id"),
@@ -306,7 +306,7 @@ def sale_gross_mismatch(spark, folder):
 
 def quality_scorecard_by_load(spark, folder):
     from booktrail.functions.text import parse_iso_date
-    t, checks = _checks(spark, folder)
+    t, checks = _sales_checks(spark, folder)
     q = rules.quarantine_reasons(checks)
     late = parse_iso_date("sale_date") < F.date_sub("as_of", 30)
     per_load = q.groupBy("load_id").agg(
@@ -352,7 +352,7 @@ def client_entity_groups(spark, folder):
 # ---- the fact table ----------------------------------------------------------------
 
 def build_sales_fact(spark, folder):
-    return fact.build_sales_fact(_checks(spark, folder)[1])
+    return fact.build_sales_fact(_sales_checks(spark, folder)[1])
 
 
 def staged_key_deletions(spark, folder):
@@ -361,7 +361,7 @@ def staged_key_deletions(spark, folder):
 
 
 def _kept(spark, folder):
-    t, checks = _checks(spark, folder)
+    t, checks = _sales_checks(spark, folder)
     q = rules.quarantine_reasons(checks)
     return t, q, fact.kept_fact_rows(q)
 
@@ -409,7 +409,7 @@ def default_sales_load(batches: DataFrame) -> int | None:
 
 
 def upsert_sales_fact(spark, folder, load_id: int | None = None):
-    t, checks = _checks(spark, folder)
+    t, checks = _sales_checks(spark, folder)
     load_id = load_id if load_id is not None else default_sales_load(t.load_batches)
     batch = checks.filter(F.col("load_id") == F.lit(load_id))
     new_fact, _, problems = fact.upsert_batch(t.sale_facts, batch)
@@ -445,7 +445,7 @@ def generate_sales(spark, folder, seed: int = 1, n: int | None = None, as_of=Non
 
 def log_suite_failures(spark, folder):
     from booktrail.plans.load_cycle import log_suite_failures as run
-    t, checks = _checks(spark, folder)
+    t, checks = _sales_checks(spark, folder)
     return run(t.sale_feed, t.book_feed, t.load_batches, t.audit_errors, checks)
 
 
