@@ -106,9 +106,14 @@ def round_cents(c: Column) -> Column:
     return F.round(c, 2)
 
 
-def gross_of(net: Column, vat: Column) -> Column:
-    """net × (1 + vat), exact, rounded half up to cents."""
-    return round_cents(net * (F.lit(1).cast("decimal(1,0)") + vat))
+def gross_of(net: Column, vat: Column, exact_only: bool = False) -> Column:
+    """net × (1 + vat), exact, rounded half up to cents.
+
+    With ``exact_only`` a product too wide for a decimal is NULL instead of an
+    error, for staged text whose numbers may be arbitrarily long.
+    """
+    factor = F.lit(1).cast("decimal(1,0)") + vat
+    return round_cents(F.try_multiply(net, factor) if exact_only else net * factor)
 
 
 def differs(a: Column, b: Column) -> Column:

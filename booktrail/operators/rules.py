@@ -47,17 +47,17 @@ RULE_MESSAGES = {
 
 def expected_netto(unit_price: Column, quantity: Column) -> Column:
     """unit_price × quantity_sold, exact, as decimal(38,6); NULL unless both are numbers."""
-    return (parse_number(unit_price) * parse_number(quantity)).cast("decimal(38,6)")
+    return F.try_multiply(parse_number(unit_price), parse_number(quantity)).cast("decimal(38,6)")
 
 
 def net_breaks(netto: Column, unit_price: Column, quantity: Column) -> Column:
-    diff = F.abs(parse_number(netto) - expected_netto(unit_price, quantity))
+    diff = F.abs(F.try_subtract(parse_number(netto), expected_netto(unit_price, quantity)))
     return F.coalesce(diff > F.lit(0.001).cast("decimal(4,3)"), F.lit(True))
 
 
 def expected_brutto(netto: Column, vat: Column) -> Column:
     """netto × (1 + vat) rounded half up to cents, NULL when not computable."""
-    return gross_of(parse_number(netto), parse_number(vat)).try_cast("decimal(18,2)")
+    return gross_of(parse_number(netto), parse_number(vat), exact_only=True).try_cast("decimal(18,2)")
 
 
 def gross_breaks(brutto: Column, netto: Column, vat: Column) -> Column:
