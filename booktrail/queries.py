@@ -459,3 +459,10 @@ def run_sales_load(spark, folder, load_id: int | None = None, out_dir: str | Non
     entries = run(spark, t.sale_feed, t.book_feed, t.load_batches, t.sale_facts, t.audit_errors,
                   load_id, out_dir)
     return entries.select("error_log_id", "rule", "logged_value")
+
+
+def daily_gross_with_watermark(spark, folder):
+    """Daily gross of first-arriving valid sales behind a 30-day watermark, over the whole staged table."""
+    from booktrail.streaming.sales_stream import daily_gross_with_watermark as run
+    t = _t(spark, folder)
+    return run(t.sale_feed, t.load_batches)
