@@ -164,14 +164,30 @@ def log_suite_failures(sales: DataFrame, books: DataFrame, batches: DataFrame, h
                            F.explode(values).alias("logged_value"))
 
 
-def append_suite_failures(spark: SparkSession, entries: DataFrame, log_dir: str,
+def log_books_suite_failures(books: DataFrame, batches: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per failing staged books load: a new header id, its rule name and logged values."""
+    suite = rules.validate_books_suite(books)
+    failing = (suite.filter(F.col("first_failed_rule").isNotNull())
+               .join(batches.select("load_id", "received_at"), "load_id", "left"))
+    numbered = audit.assign_log_ids(failing.select("load_id", "received_at", "first_failed_rule", "logged_values"),
+                                    audit.max_log_id(headers), ["received_at", "load_id"])
+    values = F.when(F.size("logged_values") == 0, F.array(F.lit(EMPTY_VALUE["books"]))).otherwise(F.col("logged_values"))
+    return numbered.select("error_log_id", "load_id", F.col("first_failed_rule").alias("rule"),
+                           F.explode(values).alias("logged_value"))
+
+
+def append_suite_failures(spark: SparkSession, entries: DataFrame, log_dir: str, kind: str = "sales",
                           user: str | None = None, host: str | None = None) -> None:
-    """Append one header per failing load, then its details, to the log under ``log_dir``."""
+    """Append one header per failing load, then its details, to the log under ``log_dir``.
+
+    ``entries`` are (error_log_id, rule, logged_value) rows; sales rules are
+    numbers 1 to 8, books rules their names. Headers are written first.
+    """
     names = F.array(*[F.lit(n) for n in rules.SALES_RULES])
+    rule_name = (F.element_at(names, F.col("rule").cast("int")) if kind == "sales" else F.col("rule"))
     hdr = entries.select("error_log_id", "rule").distinct().select(
         "error_log_id",
-        F.concat(F.lit(f"Check failed on {TABLE_LABEL['sales']}: "),
-                 _message(F.element_at(names, F.col("rule")))).alias("error_description"),
+        F.concat(F.lit(f"Check failed on {TABLE_LABEL[kind]}: "), _message(rule_name)).alias("error_description"),
         F.current_timestamp().alias("error_date"),
         (F.lit(user) if user else F.current_user()).alias("username"),
         F.lit(host or socket.gethostname()).alias("hostname"))

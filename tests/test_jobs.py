@@ -144,3 +144,24 @@ def test_ingest_files_stage_accepted_and_record_rejected(spark, scratch):
     assert [(r.load_id, r.line_no, r.reason) for r in rejects] == [(3, 2, "field_count")]
     det = spark.read.parquet(os.path.join(log_dir, "details")).collect()
     assert [(d.error_log_id, d.error_description) for d in det] == [(4, "9")]  # book 9 is not in books file 1
+
+
+def test_suite_failures_are_appended_headers_first(spark, scratch):
+    from booktrail.plans.load_cycle import append_suite_failures, log_books_suite_failures
+
+    books, sales, batches = tables(spark)
+    extra = spark.createDataFrame([("4", "T", "A", "", "", "PL", "1.0", "0.05", "1.05", 3, 9),
+                                   ("4 ", "T", "A", "", "", "PL", "1.0", "0.05", "1.05", 3, 10)], books.schema)
+    headers = spark.createDataFrame([(40, "old", dt.datetime(2024, 1, 1), "u", "h")], ERROR_LOG_SCHEMA)
+    log_dir = os.path.join(scratch, "log")
+    sales_entries = log_suite_failures(sales, books, batches, headers)
+    append_suite_failures(spark, sales_entries.select("error_log_id", "rule", "logged_value"), log_dir)
+    logged = spark.read.parquet(os.path.join(log_dir, "headers"))
+    book_entries = log_books_suite_failures(books.unionByName(extra), batches, logged.unionByName(headers))
+    append_suite_failures(spark, book_entries.select("error_log_id", "rule", "logged_value"), log_dir, kind="books")
+    hdr = {r.error_log_id: r.error_description for r in spark.read.parquet(os.path.join(log_dir, "headers")).collect()}
+    assert hdr == {41: "Check failed on sale staging: the file must not contain repeated sales_id",
+                   42: "Check failed on sale staging: the file is empty",
+                   43: "Check failed on book staging: the file must not contain repeated book_id"}
+    det = sorted(map(tuple, spark.read.parquet(os.path.join(log_dir, "details")).collect()))
+    assert det == [(41, "28"), (42, "No rows in sale staging"), (43, "4")]
