@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 # Rows a join side may hold to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# DataFrames persisted by the operators, so a job can release them when done.
+_persisted: list[DataFrame] = []
+
+
+def persist_tracked(df: DataFrame) -> DataFrame:
+    """Persist (memory and disk) and remember the DataFrame for ``release_persisted``."""
+    df = df.persist()
+    _persisted.append(df)
+    return df
+
+
+def release_persisted() -> None:
+    """Unpersist everything the operators persisted; used between loads of a long job."""
+    while _persisted:
+        _persisted.pop().unpersist()
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when it measures at most ``max_rows`` rows, else leave it to a shuffle join.
@@ -16,6 +32,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     rows), so the size check does not compute it twice. A side past the
     bound is joined with a sort-merge or shuffled hash join as usual.
     """
-    df = df.persist()
+    df = persist_tracked(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from booktrail.functions.text import (breaks_nonnegative_id, differs, gross_of, is_blank,
                                       parse_iso_date, parse_number, rtrim_spaces)
 from booktrail.operators.catalogue import BOOK_KEY, catalogue_for_sales
-from booktrail.operators.relational import broadcast_if_small
+from booktrail.operators.relational import broadcast_if_small, persist_tracked
 from booktrail.operators.staging import distinct_lines
 from booktrail.schemas import SALES
 
@@ -77,7 +77,7 @@ def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame,
     book_key, books) rows. The distinct lines feed the two size checks and the result, so they are
     persisted (memory and disk) rather than shuffled three times.
     """
-    lines = distinct_lines(sales).withColumn("sid_key", rtrim_spaces("sales_id")).persist()
+    lines = persist_tracked(distinct_lines(sales).withColumn("sid_key", rtrim_spaces("sales_id")))
     repeated = (lines.groupBy("load_id", "sid_key").agg(F.count(F.lit(1)).alias("sid_lines"))
                 .filter(F.col("sid_lines") >= 2))
     lines = (lines.withColumn(BOOK_KEY, rtrim_spaces("book_id"))
@@ -133,7 +133,7 @@ def first_failures(failures: DataFrame, loads: DataFrame) -> DataFrame:
     failing rule, after de-duplication. The failures (violating lines only)
     are persisted, since both steps read them.
     """
-    failures = failures.persist()
+    failures = persist_tracked(failures)
     per_rule = failures.groupBy("load_id", "rule").agg(F.count(F.lit(1)).alias("violating_lines"))
     first = per_rule.groupBy("load_id").agg(
         F.min_by(F.struct("rule", "violating_lines"), "rule").alias("f")).select(

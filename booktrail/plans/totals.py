@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booktrail.functions.text import TOTAL_TYPE, quantity_int, rtrim_spaces
-from booktrail.operators.relational import broadcast_if_small
+from booktrail.operators.relational import broadcast_if_small, release_persisted
 from booktrail.plans.fact_log import FactLog
 from booktrail.sources.files import list_names, path_exists, replace_path, staging_path, write_marker
 
@@ -94,6 +94,7 @@ class MonthlyTotals:
             restated.write.parquet(tmp)
             replace_path(self.spark, tmp, self._p("changes", f"seq={seq}"))
             write_marker(self.spark, self._p("commits", f"{seq:08d}"), str(seq))
+            release_persisted()
             applied.append(seq)
         return applied
 
