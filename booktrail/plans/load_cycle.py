@@ -4,7 +4,7 @@ The cycle for one sales load: empty the error log (details, then headers,
 with header ids still rising after the reset), run the books rules on the
 catalogue current at the load's arrival and the sales rules on the load, log
 each suite's first failure, replace fact rows by key even when a rule failed
-(as the original procedure does; ``on_failure="raise"`` stops instead), and
+(by default; ``on_failure="raise"`` stops instead), and
 write the four XML reports over the whole new fact table.
 """
 

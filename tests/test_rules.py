@@ -9,13 +9,13 @@ from booktrail.operators import fact, rules
 from tests.fixtures import FACT_COLS, fact_table, tables
 
 
-def _checks(spark):
+def _line_checks(spark):
     books, sales, batches = tables(spark)
     return books, sales, batches, rules.sales_line_checks(sales, books, batches)
 
 
 def test_quarantine_reasons(spark):
-    *_, checks = _checks(spark)
+    *_, checks = _line_checks(spark)
     got = {(r.load_id, r.line_no): list(r.reasons) for r in rules.quarantine_sales(checks).collect()}
     assert all(got[(2, n)] == [] for n in (2, 3, 4, 5))
     expected_load4 = {2: [], 3: ["price"], 4: ["book"], 5: ["date"], 6: ["date"], 7: ["id_format"],
@@ -26,7 +26,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_validate_sales_suite_first_failure(spark):
-    books, sales, batches, checks = _checks(spark)
+    books, sales, batches, checks = _line_checks(spark)
     res = {r.load_id: r for r in rules.validate_sales_suite(sales, books, batches, checks).collect()}
     assert res[2].first_failed_rule is None and res[2].violating_lines == 0 and list(res[2].logged_values) == []
     assert res[4].first_failed_rule == 2 and res[4].violating_lines == 2 and list(res[4].logged_values) == ["28"]
@@ -34,7 +34,7 @@ def test_validate_sales_suite_first_failure(spark):
 
 
 def test_rule_counts_all_counts_every_rule(spark):
-    books, sales, batches, checks = _checks(spark)
+    books, sales, batches, checks = _line_checks(spark)
     counts = {(r.load_id, r.rule): r.violating_lines
               for r in rules.rule_counts_all(sales, books, batches, checks).collect()}
     assert [counts[(4, k)] for k in range(1, 9)] == [0, 2, 1, 1, 1, 1, 1, 1]
@@ -67,7 +67,7 @@ def _sequential(kept_rows):
 
 
 def test_apply_in_order_equals_sequential_loads(spark):
-    *_, checks = _checks(spark)
+    *_, checks = _line_checks(spark)
     q = rules.quarantine_reasons(checks)
     kept = fact.kept_fact_rows(q)
     out = fact.apply_in_order(fact_table(spark), kept)
@@ -80,7 +80,7 @@ def test_apply_in_order_equals_sequential_loads(spark):
 
 
 def test_apply_twice_equals_once(spark):
-    *_, checks = _checks(spark)
+    *_, checks = _line_checks(spark)
     kept = fact.kept_fact_rows(rules.quarantine_reasons(checks))
     once = fact.apply_in_order(fact_table(spark), kept)
     twice = fact.apply_in_order(once, kept)
@@ -88,7 +88,7 @@ def test_apply_twice_equals_once(spark):
 
 
 def test_change_summary(spark):
-    _, _, batches, checks = _checks(spark)
+    _, _, batches, checks = _line_checks(spark)
     q = rules.quarantine_reasons(checks)
     kept = fact.kept_fact_rows(q)
     s = {r.load_id: r for r in fact.change_summary(fact_table(spark), kept, q, batches).collect()}
@@ -98,7 +98,7 @@ def test_change_summary(spark):
 
 
 def test_upsert_all_or_nothing(spark):
-    *_, checks = _checks(spark)
+    *_, checks = _line_checks(spark)
     base = fact_table(spark, [("10", "PL", "202401", dt.date(2024, 1, 31), "A & B", "1000000001", "0", "1",
                                Decimal("20.00"), Decimal("20.00"), Decimal("0.05"), Decimal("21.00")),
                               ("99", "PL", "202301", dt.date(2023, 1, 5), "X", "1000000009", "0", "1",
