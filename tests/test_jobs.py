@@ -165,3 +165,39 @@ def test_suite_failures_are_appended_headers_first(spark, scratch):
                    43: "Check failed on book staging: the file must not contain repeated book_id"}
     det = sorted(map(tuple, spark.read.parquet(os.path.join(log_dir, "details")).collect()))
     assert det == [(41, "28"), (42, "No rows in sale staging"), (43, "4")]
+
+
+def test_publish_keeps_old_table_when_a_book_repeats(spark, scratch):
+    from booktrail.plans.load_cycle import PublishFailed
+    from booktrail.plans.publish import publish, upsert_and_publish
+
+    books, sales, batches = tables(spark)
+    # The same book twice in one books file: its sale would be inserted twice.
+    twice = books.unionByName(spark.createDataFrame(
+        [("0", "Atlas", "Łucja Żak", "Maps", "Large", "PL", "20.0", "0.05", "21.0", 1, 9)], books.schema))
+    target = os.path.join(scratch, "fact")
+    publish(spark, fact_table(spark, BASE), target)
+    checks = rules.sales_line_checks(sales.filter(F.col("load_id") == 2), twice, batches)
+    try:
+        upsert_and_publish(spark, spark.read.parquet(target), checks, target)
+        raise AssertionError("expected PublishFailed")
+    except PublishFailed:
+        pass
+    assert sorted(r.sales_id for r in spark.read.parquet(target).collect()) == ["10", "99"]
+    clean = rules.sales_line_checks(sales.filter(F.col("load_id") == 2), books, batches)
+    out = upsert_and_publish(spark, spark.read.parquet(target), clean, os.path.join(scratch, "fact2"))
+    assert sorted(r.sales_id for r in out.collect()) == ["10", "11", "12", "9", "99"]
+
+
+def test_catalogue_and_quarantine_tables_are_published(spark, scratch):
+    from booktrail.plans.publish import publish_current_catalogue, write_quarantine
+
+    books, sales, batches = tables(spark)
+    publish_current_catalogue(spark, books, batches, os.path.join(scratch, "catalogue"))
+    cat = {r.book_id: r.netto_value for r in spark.read.parquet(os.path.join(scratch, "catalogue")).collect()}
+    assert cat == {"0": "20.0", "1": "17.0", "2": "10.0"}
+    q = rules.quarantine_reasons(rules.sales_line_checks(sales, books, batches))
+    write_quarantine(spark, q, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine"))
+    assert spark.read.parquet(os.path.join(scratch, "clean")).count() == 6
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert bad.count() == 10 and "reasons" in bad.columns
