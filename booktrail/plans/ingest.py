@@ -98,3 +98,45 @@ def ingest_files(spark: SparkSession, lines: DataFrame, batches: DataFrame, kind
                                   .otherwise(F.col("logged_values"))).alias("logged_value")))
     _append_log(spark, failures, headers, log_dir, kind)
     return rows
+
+
+class FileRejected(ValueError):
+    """A delivered file holds a malformed row, so none of its rows are staged."""
+
+
+def split_rejects(rows: DataFrame, spec) -> tuple[DataFrame, DataFrame]:
+    """Split rows read by ``read_delimited`` into good rows and rejects with a reason.
+
+    A reject names the first failure: 'field_count' (the parser kept the raw
+    line in ``_corrupt_record``), 'width' or 'required', with the failing
+    column for the last two and the raw line when there is one.
+    """
+    width = F.lit(None).cast("string")
+    required = F.lit(None).cast("string")
+    for c in reversed(spec.columns):
+        width = F.when(F.length(c.name) > c.width, F.lit(c.name)).otherwise(width)
+        if c.required:
+            required = F.when(F.coalesce(F.trim(c.name) == "", F.lit(True)), F.lit(c.name)).otherwise(required)
+    reason = (F.when(F.col("_corrupt_record").isNotNull(), "field_count")
+              .when(width.isNotNull(), "width").when(required.isNotNull(), "required"))
+    column = F.when(reason == "width", width).when(reason == "required", required)
+    marked = rows.select("*", reason.alias("reason"), column.alias("column"))
+    good = marked.filter(F.col("reason").isNull()).select(*spec.names)
+    rejects = marked.filter(F.col("reason").isNotNull()).select(
+        "reason", "column", F.col("_corrupt_record").alias("raw"), *spec.names)
+    return good, rejects
+
+
+def load_delimited_file(spark: SparkSession, path: str, spec, load_id: int) -> DataFrame:
+    """Read one delivered tab-separated file into staging rows, or reject it whole.
+
+    All columns and the corrupt-record column are evaluated together, so a
+    wrong field count is never hidden by column pruning.
+    """
+    from booktrail.sources.files import read_delimited
+
+    good, rejects = split_rejects(read_delimited(spark, path, spec).persist(), spec)
+    bad = rejects.limit(5).collect()
+    if bad:
+        raise FileRejected(f"{path}: {[(r.reason, r.column) for r in bad]}")
+    return good.withColumn("load_id", F.lit(load_id).cast("bigint"))

@@ -161,3 +161,27 @@ def test_tables_are_created_once_and_truncated(spark, scratch):
     assert spark.read.parquet(os.path.join(root, "error_log_details")).count() == 1
     truncate_table(spark, root, "error_log_details")
     assert spark.read.parquet(os.path.join(root, "error_log_details")).count() == 0
+
+
+def test_delimited_file_is_rejected_whole(spark, scratch):
+    from booktrail.plans.ingest import FileRejected, load_delimited_file, split_rejects
+    from booktrail.schemas import BOOKS
+    from booktrail.sources.files import read_delimited
+
+    header = "\t".join(BOOKS.names)
+    good_line = "1\t\"Tides\"\tSam\t\t\tENG\t16.5\t0.23\t20.3"
+    bad = os.path.join(scratch, "bad.tsv")
+    with open(bad, "w", encoding="utf-8", newline="") as f:
+        f.write("\r\n".join([header, good_line, "2\tShort", "3\t  \tA\t\t\tPL\t1.0\t0.05\t1.05"]) + "\r\n")
+    _, rejects = split_rejects(read_delimited(spark, bad, BOOKS), BOOKS)
+    assert sorted((r.reason, r.column) for r in rejects.collect()) == [("field_count", None), ("required", "title")]
+    try:
+        load_delimited_file(spark, bad, BOOKS, 7)
+        raise AssertionError("expected FileRejected")
+    except FileRejected:
+        pass
+    ok = os.path.join(scratch, "ok.tsv")
+    with open(ok, "w", encoding="utf-8", newline="") as f:
+        f.write("\r\n".join([header, good_line]) + "\r\n")
+    rows = load_delimited_file(spark, ok, BOOKS, 7).collect()
+    assert [(r.book_id, r.title, r.genre, r.load_id) for r in rows] == [("1", '"Tides"', "", 7)]
