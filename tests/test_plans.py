@@ -33,3 +33,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,PL)]" in plan
     assert "ReadSchema: struct<sales_id:string,country:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["validate_sales_suite", "quarantine_sales", "process_loads_in_order",
+                                  "book_sales_summary", "report_by_book_xml"])
+def test_results_do_not_depend_on_partition_count(spark, sf001, name):
+    def run(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            rows = getattr(queries, name)(spark, sf001).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
+        return sorted(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows)
+
+    assert run(1) == run(7)
