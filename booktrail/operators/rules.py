@@ -68,14 +68,16 @@ def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame,
                       catalogue: DataFrame | None = None) -> DataFrame:
     """Distinct staged sales lines with their catalogue lines and every rule flag.
 
-    The staged rows are shuffled once, on (load_id, line_no), and copies of
-    a line (equal in every column) are dropped there. Repeated ids are counted with a
-    partially aggregated count per (load, id), so one id on a third of all
-    lines still never gathers in one task. The repeated keys and the
+    The staged rows are shuffled once, on (load_id, line_no), and copies of a
+    line (equal in every column) are dropped there. Repeated ids are counted
+    with a partially aggregated count per (load, id), so one id on a third of
+    all lines still never gathers in one task. The repeated keys and the
     catalogue are joined back; each is broadcast only after measuring it.
-    ``catalogue`` replaces the as-of catalogue with given (load_id,
-    book_key, books) rows. The distinct lines feed the two size checks and the result, so they are
+    The distinct lines feed both size checks and the result, so they are
     persisted (memory and disk) rather than shuffled three times.
+
+    ``catalogue`` replaces the as-of catalogue with given (load_id, book_key,
+    books) rows, as when a sales file is checked against one books file.
     """
     lines = persist_tracked(distinct_lines(sales).withColumn("sid_key", rtrim_spaces("sales_id")))
     repeated = (lines.groupBy("load_id", "sid_key").agg(F.count(F.lit(1)).alias("sid_lines"))

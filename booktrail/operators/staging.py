@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from booktrail.functions.codepage import decode_cp1250, strip_one_cr
 from booktrail.functions.text import (breaks_nonnegative_id, is_amount_text, is_blank,
                                       parse_iso_date, rtrim_spaces)
 from booktrail.schemas import BOOKS, SALES, SPECS, StagingSpec
@@ -208,7 +207,3 @@ def ingest_feed_files(lines: DataFrame, batches: DataFrame, kind: str) -> tuple[
     rows = accepted.select("load_id", "line_no",
                            *[F.col("fields")[i].alias(c) for i, c in enumerate(spec.names)])
     return rows, rejected
-
-
-def decoded_line_text(raw: Column) -> Column:
-    return strip_one_cr(decode_cp1250(raw))

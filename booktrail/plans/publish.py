@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from booktrail.functions.text import rtrim_spaces
-from booktrail.operators import catalogue, fact, rules, xml_reports
+from booktrail.operators import catalogue, fact, xml_reports
 from booktrail.plans.load_cycle import PublishFailed
 from booktrail.schemas import SALES
 from booktrail.sources.files import replace_path, staging_path, write_lines
@@ -94,12 +94,3 @@ def upsert_and_publish(spark: SparkSession, facts: DataFrame, batch_checks: Data
         raise PublishFailed(f"cannot publish: {[(r.sales_id, r.problem) for r in bad]}")
     publish(spark, new_fact, target)
     return spark.read.parquet(target)
-
-
-def staged_suite_failures(books: DataFrame) -> DataFrame:
-    """Books suite failures per load as (load_id, rule name, logged value) rows."""
-    res = rules.validate_books_suite(books)
-    return (res.filter(F.col("first_failed_rule").isNotNull())
-            .select("load_id", F.col("first_failed_rule").alias("rule"),
-                    F.explode(F.when(F.size("logged_values") == 0, F.array(F.lit("No rows in book staging")))
-                              .otherwise(F.col("logged_values"))).alias("logged_value")))

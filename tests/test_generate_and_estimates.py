@@ -112,3 +112,19 @@ def test_entity_groups_match_union_find(spark):
     assert got == _union_find(pairs)
     assert got[("ala kot", "1000000005")] == "1000000003" and got[("bob", "1000000004")] == "1000000003"
     assert got[("éva", "1000000007")] == "1000000006"
+
+
+def test_forecast_and_segments_are_well_formed(spark, sf001):
+    from booktrail.operators import insights
+
+    fact = queries._t(spark, sf001).sale_facts
+    fc = insights.forecast_book_demand(fact).collect()
+    assert len(fc) == fact.select("book_id").distinct().count()
+    assert all(r.forecast_quantity >= 0 and r.history_months >= 1 for r in fc)
+    last = fact.agg(F.max("sale_month")).first()[0]
+    nxt = f"{int(last[:4]) + int(last[4:]) // 12:04d}{int(last[4:]) % 12 + 1:02d}"
+    assert {r.forecast_month for r in fc} == {nxt}
+    seg = insights.client_segments(fact).collect()
+    assert len(seg) == fact.select("client_name", "client_nip").distinct().count()
+    assert {r.segment for r in seg} <= set(insights.SEGMENTS)
+    assert all(1 <= s <= 5 for r in seg for s in (r.r_score, r.f_score, r.m_score))
