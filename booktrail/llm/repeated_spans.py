@@ -1,14 +1,16 @@
 """Passages of 50 bytes or more that an earlier document already has, by suffix arrays.
 
 Every 50-byte string has an anchor: the least hash among its 16-byte pieces. Equal
-strings have equal anchors, so strings that can match meet by anchor. First,
-anchors alone are exchanged, which shows those that two documents share. Only the
-text around these is sent on. There, shards of bounded size get a suffix array by
+strings have equal anchors, so strings that can match meet by anchor. Neighbouring
+strings mostly have the same anchor; such a run is handled as one piece of text.
+
+First, anchors are exchanged with a hash of their run's text. Equal runs are one
+from here on, that of the smallest doc_id. Only where different runs share an
+anchor is their text sent on. There, shards of bounded size get a suffix array by
 Larsson-Sadakane refinement and the lengths of common prefixes by Kasai's method;
 strings of different shards are matched by binary search in their sorted order.
 
-Neighbouring strings mostly have the same anchor; such a run travels as one piece
-of text. Rows are packed into arrays, a few hundred to a record.
+Rows are packed into arrays, column after column, a few hundred rows to a record.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from booktrail.llm.arrays import BYTE_VALUES, Block, Hasher, blocks, mix
+from booktrail.session import checkpoint_dir
 
 LENGTH = 50
 PIECE = 16
@@ -30,8 +33,9 @@ LONGEST_RUN = 64
 BUCKETS = 4096
 SHARD_BYTES = 4_000_000
 
-RUN = np.dtype([("anchor", "<u8"), ("row", "<i8"), ("start", "<i4"), ("count", "<u1")])
-TEXT = np.dtype([("anchor", "<u8"), ("row", "<i8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<u1")])
+# The upper half of a doc_id or start is mostly zero; apart, it takes no room once compressed.
+RUN = np.dtype([("anchor", "<u4"), ("same", "<u4"), ("doc", "<u4"), ("doc_top", "<i4"), ("tag", "<u4"), ("start", "<u2"), ("start_top", "<u2"), ("count", "<u1")])
+TEXT = np.dtype([("row", "<i8"), ("doc", "<i8"), ("start", "<i4"), ("count", "<u1")])
 
 
 def _runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,8 +68,11 @@ def _runs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 def _packed(bucket: np.ndarray, rows: np.ndarray, texts: list[bytes] | None = None) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
-    cuts = np.append(first, len(order))
-    cols = [pa.array(found.astype(np.int32)), pa.array([rows[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())]
+    cuts = [*first.tolist(), len(order)]
+    rows = rows[order]
+    own = {name: np.ascontiguousarray(rows[name]) for name in rows.dtype.names}
+    cols = [pa.array(found.astype(np.int32)),
+            pa.array([b"".join(own[name][a:b].tobytes() for name in own) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())]
     names = ["bucket", "rows"]
     if texts is not None:
         cols.append(pa.array([b"".join(texts[i] for i in order[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()))
@@ -73,25 +80,42 @@ def _packed(bucket: np.ndarray, rows: np.ndarray, texts: list[bytes] | None = No
     return pa.RecordBatch.from_arrays(cols, names=names)
 
 
+def _unpacked(records: list[bytes], kind: np.dtype) -> np.ndarray:
+    out = np.zeros(sum(map(len, records)) // kind.itemsize, dtype=kind)
+    at = 0
+    for record in records:
+        n, place = len(record) // kind.itemsize, 0
+        for name in kind.names:
+            out[name][at:at + n] = np.frombuffer(record, dtype=kind[name], count=n, offset=place)
+            place += n * kind[name].itemsize
+        at += n
+    return out
+
+
 def _bucket(anchor: np.ndarray) -> np.ndarray:
     return (mix(anchor) >> np.uint64(52)).astype(np.int64)
 
 
 def _send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, found = batch.column(0).to_numpy(), []
-        for block in blocks(batch.column(1)):
+        doc, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        buckets, found = [], []
+        for block in blocks(batch.column(2)):
             text, start, count, anchor = _runs(block)
             rows = np.zeros(len(text), dtype=RUN)
-            rows["anchor"], rows["row"] = anchor, keys[block.first + text]
-            rows["start"], rows["count"] = start - block.at[text], count
+            rows["anchor"], rows["count"] = anchor & np.uint64(0xFFFFFFFF), count
+            rows["same"] = Hasher(BYTE_VALUES[block.data])(start, start + count + LENGTH - 1) >> np.uint64(32)
+            own = doc[block.first + text]
+            rows["doc"], rows["doc_top"], rows["tag"] = own & 0xFFFFFFFF, own >> 32, tag[block.first + text]
+            start = start - block.at[text]
+            rows["start"], rows["start_top"] = start & 0xFFFF, start >> 16
+            buckets.append(_bucket(anchor))
             found.append(rows)
         if found:
-            rows = np.concatenate(found)
-            yield _packed(_bucket(rows["anchor"]), rows)
+            yield _packed(np.concatenate(buckets), np.concatenate(found))
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[bytes, ...]]]:
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """The records of some whole buckets, up to about half a shard at a time.
 
     A bucket's rows follow each other.
@@ -104,44 +128,58 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[bytes,
                     yield held
                     held, size = [], 0
                 now = bucket
-            held.append(tuple(record))
+            held.append((bucket, *record))
             size += len(record[-1])
     if held:
         yield held
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs whose anchor occurs in two or more rows."""
+    """Of the runs that share an anchor: copies of an earlier document's run, and those to be compared.
+
+    A copy is given as a negative number.
+    """
     for held in _by_bucket(batches):
-        rows = np.concatenate([np.frombuffer(r, dtype=RUN) for r, in held])
-        rows = rows[np.argsort(rows["anchor"], kind="stable")]
-        first = np.flatnonzero(np.append(True, rows["anchor"][1:] != rows["anchor"][:-1]))
-        several = np.minimum.reduceat(rows["row"], first) != np.maximum.reduceat(rows["row"], first)
-        rows = rows[np.repeat(several, np.diff(np.append(first, len(rows))))]
-        yield pa.RecordBatch.from_arrays([pa.array(rows["row"].copy()), pa.array((rows["start"].astype(np.int64) << 8) | rows["count"])],
-                                         names=["row", "run"])
+        rows = _unpacked([r for _, r in held], RUN)
+        bucket = np.repeat([b for b, _ in held], [len(r) // RUN.itemsize for _, r in held])
+        doc = rows["doc_top"].astype(np.int64) << 32 | rows["doc"]
+        anchor = bucket.astype(np.int64) << 32 | rows["anchor"]
+        text = rows["same"].astype(np.int64) << 8 | rows["count"]
+        once = np.argsort(anchor, kind="stable")
+        same = anchor[once][1:] == anchor[once][:-1]
+        once = once[np.append(False, same) | np.append(same, False)]
+        once = once[np.lexsort((doc[once], text[once], anchor[once]))]
+        if not len(once):
+            continue
+        rows, doc, anchor, text = rows[once], doc[once], anchor[once], text[once]
+        new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+        new_text = new_anchor | np.append(True, text[1:] != text[:-1])
+        least = doc[np.maximum.accumulate(np.where(new_text, np.arange(len(doc)), 0))]
+        group = np.cumsum(new_anchor) - 1
+        several = np.bincount(group, weights=new_text)[group] > 1
+        copy = doc > least
+        run = ((rows["start_top"].astype(np.int64) << 16 | rows["start"]) << 8) | rows["count"]
+        keep = copy | several
+        yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(rows["tag"][keep].astype(np.int64)), pa.array(np.where(copy, -run - 1, run)[keep])],
+                                         names=["doc", "tag", "run"])
 
 
 def _send_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each shared run: its strings overlap, so a run of n has n + 49 bytes."""
+    """The text of each run to be compared: its strings overlap, so a run of n has n + 49 bytes."""
     for batch in batches:
-        found, texts = [], []
+        found, texts, anchors = [], [], []
         for row, doc, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = text.encode()
             rows = np.zeros(len(runs), dtype=TEXT)
             runs = np.sort(np.array(runs, dtype=np.int64))
             rows["row"], rows["doc"], rows["start"], rows["count"] = row, doc, runs >> 8, runs & 255
-            cut = [data[a:a + n + LENGTH - 1] for a, n in zip(rows["start"].tolist(), rows["count"].tolist(), strict=True)]
-            (block,) = blocks(pa.array([b"".join(cut)], pa.binary()), 1 << 40)
-            hashes = Hasher(BYTE_VALUES[block.data])
-            begin = np.cumsum([0, *map(len, cut[:-1])])
-            at = begin[:, None] + np.arange(WINDOW)[None, :]
-            rows["anchor"] = hashes(at, at + PIECE).min(axis=1)
+            hashes = Hasher(BYTE_VALUES[np.frombuffer(data, dtype=np.uint8)])
+            at = rows["start"].astype(np.int64)[:, None] + np.arange(WINDOW)[None, :]
+            anchors.append(hashes(at, at + PIECE).min(axis=1))
             found.append(rows)
-            texts += cut
+            texts += [data[a:a + n + LENGTH - 1] for a, n in zip(rows["start"].tolist(), rows["count"].tolist(), strict=True)]
         if found:
-            rows = np.concatenate(found)
-            yield _packed(_bucket(rows["anchor"]), rows, texts)
+            yield _packed(_bucket(np.concatenate(anchors)), np.concatenate(found), texts)
 
 
 def suffix_array(data: np.ndarray, end: np.ndarray, depth: int) -> np.ndarray:
@@ -257,24 +295,27 @@ def earlier_copies(rows: np.ndarray, texts: list[bytes], shard_bytes: int = SHAR
             at = np.minimum(np.searchsorted(shards[a][1], shards[b][1]), len(shards[a][1]) - 1)
             same = np.flatnonzero(shards[a][1][at] == shards[b][1])
             shards[b][2][same] = np.minimum(shards[b][2][same], shards[a][2][at[same]])
-    earliest: list[np.ndarray] = []
+    length = np.array([len(t) - LENGTH + 1 for t in different])
+    begin = np.cumsum(length) - length
+    earliest = np.zeros(length.sum(), dtype=np.int64)
     for members, _, first, place in shards:
-        begin = 0
-        for k in members:
-            earliest.append(first[place[begin:begin + len(different[k]) - LENGTH + 1]])
-            begin += len(different[k])
-    for row, k in zip(rows, which, strict=True):
-        gone = np.flatnonzero(earliest[k] < row["doc"])
-        if len(gone):
-            cut = np.flatnonzero(np.diff(gone) > LENGTH)
-            for a, b in zip(np.append(0, cut + 1), np.append(cut, len(gone) - 1), strict=True):
-                yield int(row["row"]), int(row["start"]) + int(gone[a]), int(row["start"]) + int(gone[b]) + LENGTH
+        earliest[begin[members[0]]:begin[members[-1]] + length[members[-1]]] = first[place[place >= 0]]
+    n = length[which]
+    run = np.repeat(np.arange(len(rows)), n)
+    string = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    gone = earliest[begin[which][run] + string] < rows["doc"][run]
+    run, string = run[gone], string[gone]
+    first = np.append(True, (run[1:] != run[:-1]) | (string[1:] != string[:-1] + 1))[:len(run)]
+    last = np.append(first[1:], True)[:len(run)]
+    start = rows["start"].astype(np.int64)
+    yield from zip(rows["row"][run[first]].tolist(), (start[run[first]] + string[first]).tolist(),
+                   (start[run[last]] + string[last] + LENGTH).tolist(), strict=True)
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in _by_bucket(batches):
-        rows = np.concatenate([np.frombuffer(r, dtype=TEXT) for r, _ in held])
-        data = b"".join(t for _, t in held)
+        rows = _unpacked([r for _, r, _ in held], TEXT)
+        data = b"".join(t for _, _, t in held)
         cuts = np.append(0, np.cumsum(rows["count"].astype(np.int64) + LENGTH - 1)).tolist()
         found = list(earlier_copies(rows, [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]))
         yield pa.RecordBatch.from_arrays([pa.array([r for r, _, _ in found], pa.int64()), pa.array([a << 32 | b for _, a, b in found], pa.int64())],
@@ -321,14 +362,27 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     end in bytes). Rows of one doc_id never remove each other's text. A row without
     a doc_id counts as later than all others.
     """
+    checkpoint_dir(docs.sparkSession)
     doc = F.col("doc_id").cast("long")
-    texts = docs.select(F.xxhash64(doc, "text").alias("row"), doc.alias("doc_id"), F.col("text").cast("string").alias("text"))
-    kind = "bucket int, rows binary"
-    runs = (texts.where(F.octet_length("text") >= LENGTH).select("row", "text").mapInArrow(_send_anchors, kind)
-            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors, "row long, run long")
-            .groupBy("row").agg(F.collect_set("run").alias("runs")))
-    spans = (texts.join(runs, "row").select("row", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), "text", "runs")
+    texts = docs.select(doc.alias("doc_id"), F.coalesce(doc, F.lit(2**63 - 1)).alias("doc"),
+                        F.pmod(F.xxhash64("text"), F.lit(2**32)).alias("tag"), F.col("text").cast("string").alias("text"))
+    kind, row = "bucket int, rows binary", ["doc", "tag"]
+    runs = (texts.where(F.octet_length("text") >= LENGTH).select("doc", "tag", "text").mapInArrow(_send_anchors, kind)
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors, "doc long, tag long, run long")
+            .groupBy(row).agg(F.collect_set("run").alias("runs")).checkpoint())
+    asked = runs.select(*row, F.filter("runs", lambda r: r >= 0).alias("runs")).where(F.size("runs") > 0)
+    copies = runs.select(*row, F.filter("runs", lambda r: r < 0).alias("copies"))
+    spans = (texts.join(asked, row).select(F.xxhash64(*row).alias("row"), "doc", "text", "runs")
              .mapInArrow(_send_texts, kind + ", texts binary").repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_match, "row long, span long").groupBy("row").agg(F.collect_set("span").alias("spans")))
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
+    found = (copies.withColumn("row", F.xxhash64(*row)).join(spans, "row", "left")
+             .select(*row, F.concat(F.transform("copies", _span), F.coalesce("spans", F.array().cast("array<bigint>"))).alias("spans")))
+    return texts.join(found, row, "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start:long,end:long>>")
+
+
+def _span(copy: Column) -> Column:
+    """The bytes of a copied run, from its negative number."""
+    run = -copy - 1
+    start = F.shiftright(run, 8)
+    return F.shiftleft(start, 32) + start + run.bitwiseAND(F.lit(255)) + (LENGTH - 1)
