@@ -32,6 +32,7 @@ WINDOW = LENGTH - PIECE + 1
 LONGEST_RUN = 64
 BUCKETS = 4096
 SHARD_BYTES = 4_000_000
+NO_ID = 2**63 - 1
 
 # The upper half of a doc_id or start is mostly zero; apart, it takes no room once compressed.
 RUN = np.dtype([("anchor", "<u4"), ("same", "<u4"), ("doc", "<u4"), ("doc_top", "<i4"), ("tag", "<u4"), ("start", "<u2"), ("start_top", "<u2"), ("count", "<u1")])
@@ -364,8 +365,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     doc = F.col("doc_id").cast("long")
-    texts = docs.select(doc.alias("doc_id"), F.coalesce(doc, F.lit(2**63 - 1)).alias("doc"),
-                        F.pmod(F.xxhash64("text"), F.lit(2**32)).alias("tag"), F.col("text").cast("string").alias("text"))
+    # Both joins below read these same columns, none of them a nullable key, so that Spark shuffles the texts once.
+    texts = docs.select(F.coalesce(doc, F.lit(NO_ID)).alias("doc"), F.xxhash64("text").bitwiseAND(F.lit(2**32 - 1)).alias("tag"),
+                        F.col("text").cast("string").alias("text"))
     kind, row = "bucket int, rows binary", ["doc", "tag"]
     runs = (texts.where(F.octet_length("text") >= LENGTH).select("doc", "tag", "text").mapInArrow(_send_anchors, kind)
             .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_anchors, "doc long, tag long, run long")
@@ -377,7 +379,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
              .mapInArrow(_match, "row long, span long").groupBy("row").agg(F.collect_set("span").alias("spans")))
     found = (copies.withColumn("row", F.xxhash64(*row)).join(spans, "row", "left")
              .select(*row, F.concat(F.transform("copies", _span), F.coalesce("spans", F.array().cast("array<bigint>"))).alias("spans")))
-    return texts.join(found, row, "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(found, row, "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start:long,end:long>>")
 
 
