@@ -81,23 +81,19 @@ def signatures(line: np.ndarray, shingles: np.ndarray, lines: int) -> np.ndarray
     return out
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(band, line) of each different line in a batch."""
     for batch in batches:
-        rows = []
-        for block in blocks(batch.column(1)):
-            text, number, key, line, shingles = _line_shingles(block)
-            slots = signatures(line, shingles, len(text)).reshape(len(text), BANDS, BAND_ROWS)
-            bands = np.zeros((len(text), BANDS), dtype=np.uint64)
+        for block in blocks(batch.column(0)):
+            _, _, key, line, shingles = _line_shingles(block)
+            _, once = np.unique(key, return_index=True)
+            slots = signatures(line, shingles, len(key))[once].reshape(len(once), BANDS, BAND_ROWS)
+            bands = np.zeros((len(once), BANDS), dtype=np.uint64)
             for k in range(BAND_ROWS):
                 bands = mix(bands * np.uint64(31) + slots[:, :, k])
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-            rows.append((text + block.first, number, key, bands.reshape(-1)))
-        if rows:
-            text, number, key, bands = (np.concatenate(x) for x in zip(*rows, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(key.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array((np.arange(len(text) + 1) * BANDS).astype(np.int32)), pa.array(bands.view(np.int64)))],
-                names=["_row", "line_no", "line", "bands"])
+            yield pa.RecordBatch.from_arrays([pa.array(bands.reshape(-1).view(np.int64)), pa.array(np.repeat(key[once], BANDS).view(np.int64))],
+                                             names=["band", "line"])
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,12 +163,10 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
     texts = docs.where("text is not null").select(row.alias("_row"), F.col("text").cast("string").alias("text"))
     kind = "_row struct<doc_id:bigint,hash:bigint>, line_no int, line long"
-    lines = (texts.mapInArrow(_lines, kind + ", bands array<long>").groupBy("line")
-             .agg(F.min(F.struct("_row", "line_no")).alias("first"), F.max(F.struct("_row", "line_no")).alias("last"),
-                  F.first("bands").alias("bands")).checkpoint())
-    pairs = (lines.select(F.explode("bands").alias("band"), "line")
-             .repartition("band").sortWithinPartitions("band", F.xxhash64("band", "line"))
-             .mapInArrow(_pairs, "a long, b long").distinct())
+    lines = (texts.mapInArrow(_keys, kind).groupBy("line")
+             .agg(F.min(F.struct("_row", "line_no")).alias("first"), F.max(F.struct("_row", "line_no")).alias("last")).checkpoint())
+    pairs = (texts.select("text").mapInArrow(_bands, "band long, line long").repartition("band").sortWithinPartitions("band", F.xxhash64("band", "line"))
+             .mapInArrow(_pairs, "a long, b long").distinct().checkpoint())
     group = connected_components(_similar(pairs, lines, texts)).withColumnRenamed("node", "line")
     # where each line that occurs again, or has near-equals, is kept
     placed = lines.select("line", "first", "last").join(group, "line", "left")
