@@ -226,10 +226,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_first_of_groups(docs: DataFrame) -> DataFrame:
     """`docs` with one row of each group of near-duplicates: that of the smallest doc_id.
 
-    Texts without words are in no group and stay, unless the row repeats in full;
-    so do rows without a doc_id, if no other document is near them.
+    Texts without words are in no group and stay. Rows that repeat in doc_id and
+    text come back once. A row without a doc_id takes part under a hash of its text.
     """
-    kept = (near_duplicates(docs).where(F.col("kept") | F.col("component_id").isNull())
-            .select(F.col("doc_id").alias("_id")).distinct())
-    one = docs.dropDuplicates(["doc_id"])
-    return one.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "left_semi").select(*docs.columns)
+    own = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    kept = near_duplicates(own.select(F.col("_id").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_id"))
+    # the join leaves rows of one _id together, so dropping repeats moves nothing
+    return (own.withColumn("_text", F.xxhash64("text")).join(kept, "_id", "left_semi")
+            .dropDuplicates(["_id", "_text"]).select(*docs.columns))
