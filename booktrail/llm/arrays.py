@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD_BASE = 0xD1B54A32D192ED03
 _INVERSE = {b: pow(b, -1, 1 << 64) for b in (_BASE, _WORD_BASE)}
