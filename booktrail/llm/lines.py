@@ -47,7 +47,7 @@ def _line_shingles(block: Block, shingles: bool = True) -> tuple[np.ndarray, ...
     # a line break that ends a text begins no line of the next
     starts = np.flatnonzero(edge[:-1])
     text = np.searchsorted(block.at, starts, side="right") - 1
-    ends = np.append(starts[1:], len(block.data))
+    ends = np.append(starts[1:], len(block.data))[:len(starts)]
     ends = ends - (block.data[ends - 1] == 10) if len(ends) else ends
     first = np.searchsorted(starts, block.at[:-1])
     number = np.arange(len(starts)) - first[text]
