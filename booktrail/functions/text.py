@@ -18,11 +18,11 @@ AMOUNT_TYPE = "decimal(18,2)"
 # Totals over many amounts.
 TOTAL_TYPE = "decimal(38,2)"
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
-_NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
-_AMOUNT_TEXT = r"^[0-9]{1,16}(\.[0-9]{1,2})?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
+_NUMBER_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+_AMOUNT_TEXT = r"^[0-9]{1,16}(\.[0-9]{1,2})?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col_(c: str | Column) -> Column:

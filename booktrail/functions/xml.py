@@ -2,7 +2,8 @@
 
 Report elements are assembled with ``concat`` so that rendering stays in the
 JVM and in whole-stage code generation. Text and attribute values are escaped
-for ``&``, ``<``, ``>`` and both quotes.
+for ``&``, ``<``, ``>`` and both quotes, and for tabs and line breaks, which a
+parser would otherwise change.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 def escape(c: Column) -> Column:
     out = F.replace(c, F.lit("&"), F.lit("&amp;"))
-    for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;")):
+    for ch, ent in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&apos;"),
+                    ("\t", "&#9;"), ("\n", "&#10;"), ("\r", "&#13;")):
         out = F.replace(out, F.lit(ch), F.lit(ent))
     return out
 

@@ -105,7 +105,7 @@ def book_price_history(books: DataFrame, batches: DataFrame) -> DataFrame:
 def book_price_changes(history: DataFrame) -> DataFrame:
     """Consecutive catalogue versions with numeric prices, and the relative change."""
     def price(c):
-        return F.when(F.trim(c).rlike(r"^[0-9]+(\.[0-9]+)?$"), F.trim(c).try_cast("decimal(18,2)"))
+        return F.when(F.trim(c).rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.trim(c).try_cast("decimal(18,2)"))
 
     w = Window.partitionBy("book_id").orderBy("valid_from")
     pairs = history.select("book_id", "valid_from", price(F.col("netto_value")).alias("new_price"),

@@ -9,11 +9,13 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from booktrail.functions.text import is_blank
+from booktrail.operators.components import connected_components
+from booktrail.session import checkpoint_dir
 
 
 def client_name_conflicts(sales: DataFrame) -> DataFrame:
@@ -64,40 +66,20 @@ def normalized_pairs(sales: DataFrame) -> DataFrame:
     raw = sales.select("client_name", "client_nip").distinct()
     norm = raw.select(_name_normalizer()("client_name").alias("name"),
                       normalize_nip(F.col("client_nip")).alias("nip"))
-    return (norm.filter((F.col("name") != "") & F.col("nip").rlike(r"^[0-9]{10}$"))
+    return (norm.filter((F.col("name") != "") & F.col("nip").rlike(r"^[0-9]{10}\z"))
             .distinct())
 
 
-def connected_groups(pairs: DataFrame, spark: SparkSession, checkpoint_every: int = 1,
-                     max_rounds: int = 1000) -> DataFrame:
-    """Connected components of the bipartite name–nip graph, labelled by smallest nip.
-
-    Min-label propagation: a name takes the smallest label of its nips, a nip
-    the smallest label of its names, until no label changes. Every round is
-    two grouped aggregations and two joins on the edge list; lineage is cut
-    with checkpoints in the cluster's checkpoint folder.
-    """
-    from booktrail.session import checkpoint_dir
-
-    checkpoint_dir(spark)
+def connected_groups(pairs: DataFrame) -> DataFrame:
+    """Pairs with the smallest tax number that is linked to them under any chain of pairs."""
     edges = pairs.select("name", "nip")
-    labels = edges.select("nip", F.col("nip").alias("label")).distinct()
-    for i in range(max_rounds):
-        name_label = (edges.join(labels, "nip").groupBy("name").agg(F.min("label").alias("label")))
-        new_labels = (edges.join(name_label, "name").groupBy("nip").agg(F.min("label").alias("label")))
-        if (i + 1) % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "nip")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    return edges.join(labels, "nip").select("name", "nip", F.col("label").alias("group_id"))
+    # the mark before a node keeps names and numbers apart, and numbers first
+    links = edges.select(F.concat(F.lit("0"), "nip").alias("a"), F.concat(F.lit("1"), "name").alias("b"))
+    groups = connected_components(links).where(F.col("node").startswith("0"))
+    return edges.join(groups.select(F.expr("substring(node, 2)").alias("nip"),
+                                    F.expr("substring(component, 2)").alias("group_id")), "nip").select("name", "nip", "group_id")
 
 
 def client_entity_groups(sales: DataFrame) -> DataFrame:
-    from booktrail.session import checkpoint_dir
-
     checkpoint_dir(sales.sparkSession)
-    pairs = normalized_pairs(sales).checkpoint()
-    return connected_groups(pairs, sales.sparkSession)
+    return connected_groups(normalized_pairs(sales).checkpoint())

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from booktrail.functions.text import (AMOUNT_TYPE, month_of_date_text, parse_amount,
+from booktrail.functions.text import (AMOUNT_TYPE, is_number_text, month_of_date_text, parse_amount,
                                       parse_iso_date, rtrim_spaces)
 from booktrail.operators.catalogue import BOOK_KEY, catalogue_loads
 from booktrail.schemas import FACT_COLUMNS
@@ -37,7 +37,7 @@ def typed_fact_columns(strict: bool = True) -> list[Column]:
     trimmed number to cents.
     """
     def amount(c: Column) -> Column:
-        return parse_amount(c) if strict else F.trim(c).try_cast(AMOUNT_TYPE)
+        return parse_amount(c) if strict else F.when(is_number_text(c), F.trim(c).try_cast(AMOUNT_TYPE))
 
     return [
         F.col("sales_id"),
@@ -67,12 +67,12 @@ def upsert_batch(fact: DataFrame, batch_checks: DataFrame) -> tuple[DataFrame, D
     table may only be published when it is empty. Keys the batch carries are
     removed even when their line has no book and is not reinserted.
     """
-    inserted = _with_book(batch_checks).select(*typed_fact_columns(strict=True))
+    inserted = _with_book(batch_checks).select(*typed_fact_columns(strict=False))
     null_any = F.lit(False)
     for c in FACT_COLUMNS:
         null_any = null_any | F.col(c).isNull()
     untyped = inserted.filter(null_any).select("sales_id", F.lit("untyped").alias("problem"))
-    repeated = (inserted.groupBy("sales_id").count().filter(F.col("count") > 1)
+    repeated = (inserted.groupBy(rtrim_spaces("sales_id").alias("sales_id")).count().filter(F.col("count") > 1)
                 .select("sales_id", F.lit("repeated_key").alias("problem")))
     problems = untyped.unionByName(repeated)
     keys = batch_checks.select(F.col("sid_key")).distinct()

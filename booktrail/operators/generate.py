@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 # Label values of generated rows.
 COUNTRIES = ["PL", "ENG"]
-GENRES = ["Fantastyka", "Romans", "Kryminal", "Thriller", "Science Fiction", "Literatura faktu",
-          "Historyczna"]
+GENRES = ["Adventure", "Biography", "Cookery", "Essays", "Poetry", "Travel"]
 AUTHORS = 10
 VAT_TEXT = "0.23"
 NIP_LOW, NIP_HIGH = 1_000_000_000, 2_147_483_647
@@ -47,10 +46,10 @@ def generate_books(spark: SparkSession, n: int, seed: int, num_partitions: int |
     countries = F.array(*[F.lit(c) for c in COUNTRIES])
     return rows.select(
         i.cast("string").alias("book_id"),
-        F.format_string("Ksiazka nr %d", i).alias("title"),
-        F.format_string("Autor %d", uniform_int(seed, "author", i, 1, AUTHORS)).alias("author"),
+        F.format_string("Volume %d", i).alias("title"),
+        F.format_string("Writer %d", uniform_int(seed, "author", i, 1, AUTHORS)).alias("author"),
         F.element_at(genres, uniform_int(seed, "genre", i, 1, len(GENRES)).cast("int")).alias("genre"),
-        F.format_string("Krotki opis ksiazki nr %d", i).alias("descr"),
+        F.format_string("Printed and bound edition of volume %d", i).alias("descr"),
         F.element_at(countries, uniform_int(seed, "country", i, 1, len(COUNTRIES)).cast("int")).alias("country"),
         short_decimal_text(net).alias("netto_value"),
         F.lit(VAT_TEXT).alias("vat"),
@@ -61,7 +60,7 @@ def generate_books(spark: SparkSession, n: int, seed: int, num_partitions: int |
 def generate_clients(spark: SparkSession, n: int, seed: int, num_partitions: int | None = None) -> DataFrame:
     """n clients numbered 0 to n - 1, each with one ten-digit tax number."""
     rows = spark.range(0, n, numPartitions=num_partitions).withColumnRenamed("id", "i")
-    return rows.select(F.format_string("Klient %d", F.col("i")).alias("client_name"),
+    return rows.select(F.format_string("Buyer %d", F.col("i")).alias("client_name"),
                        uniform_int(seed, "nip", F.col("i"), NIP_LOW, NIP_HIGH).cast("string").alias("client_nip"))
 
 

@@ -31,17 +31,17 @@ SALES_RULES = ["sales_empty", "sales_unique_id", "sales_nonnegative_id", "sale_d
 
 # Text of each rule as written to the error log, after "Check failed on <table>: ".
 RULE_MESSAGES = {
-    "books_empty": "the file is empty",
-    "books_unique_id": "the file must not contain repeated book_id",
-    "books_nonnegative_id": "the file must not contain book_id below 0",
-    "sales_empty": "the file is empty",
-    "sales_unique_id": "the file must not contain repeated sales_id",
-    "sales_nonnegative_id": "the file must not contain sales_id below 0",
-    "sale_date_in_past": "sale_date must be earlier than the current date",
-    "book_exists": "book_id not found in the books table",
-    "price_matches": "unit_price does not match the book's netto_value",
-    "net_matches": "netto_value is calculated incorrectly",
-    "gross_matches": "brutto_value is calculated incorrectly",
+    "books_empty": "no line was staged",
+    "books_unique_id": "book_id stands on several lines",
+    "books_nonnegative_id": "book_id is no whole number from 0 up",
+    "sales_empty": "no line was staged",
+    "sales_unique_id": "sales_id stands on several lines",
+    "sales_nonnegative_id": "sales_id is no whole number from 0 up",
+    "sale_date_in_past": "sale_date is not before the run date",
+    "book_exists": "the catalogue has no such book_id",
+    "price_matches": "unit_price differs from the catalogue price",
+    "net_matches": "netto_value is not unit_price times quantity_sold",
+    "gross_matches": "brutto_value is not netto_value plus tax",
 }
 
 
@@ -198,7 +198,7 @@ def quarantine_reasons(checks: DataFrame) -> DataFrame:
     checks_in_order = [
         ("required", required),
         ("width", width),
-        ("id_format", ~F.coalesce(F.trim("sales_id").rlike(r"^[0-9]+$"), F.lit(False))),
+        ("id_format", ~F.coalesce(F.trim("sales_id").rlike(r"^[0-9]+\z"), F.lit(False))),
         ("id_repeated", F.col("r_unique")),
         ("date", ~F.coalesce(parse_iso_date("sale_date") < F.col("as_of"), F.lit(False))),
         ("book", F.col("n_books") != 1),

@@ -329,7 +329,7 @@ def late_sales_by_load(spark, folder):
     lines = (t.sale_feed.join(t.load_batches.select("load_id", "as_of"), "load_id")
              .filter(d < F.date_sub("as_of", 30))
              .distinct())
-    net = F.when(F.col("netto_value").rlike(r"^[0-9]+(\.[0-9]{1,2})?$"),
+    net = F.when(F.col("netto_value").rlike(r"^[0-9]+(\.[0-9]{1,2})?\z"),
                  F.col("netto_value").try_cast("decimal(18,2)"))
     return lines.groupBy("load_id", F.date_format(d, "yyyyMM").alias("sale_month")).agg(
         F.count(F.lit(1)).alias("late_lines"), F.sum(net).cast(TOTAL_TYPE).alias("late_netto"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -31,15 +30,15 @@ def build_session(app_name: str = "booktrail", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    Only when the session has none (a local run) is a fresh private folder
-    made and set.
+    Where the session names none, a folder in its warehouse is set, which
+    executors share as well.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir() if hasattr(
             spark.sparkContext, "getCheckpointDir") else None
     if not current:
-        current = tempfile.mkdtemp(prefix="booktrail-ckpt-")
+        current = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"_checkpoints-{os.urandom(6).hex()}")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current

@@ -160,9 +160,9 @@ def test_suite_failures_are_appended_headers_first(spark, scratch):
     book_entries = log_books_suite_failures(books.unionByName(extra), batches, logged.unionByName(headers))
     append_suite_failures(spark, book_entries.select("error_log_id", "rule", "logged_value"), log_dir, kind="books")
     hdr = {r.error_log_id: r.error_description for r in spark.read.parquet(os.path.join(log_dir, "headers")).collect()}
-    assert hdr == {41: "Check failed on sale staging: the file must not contain repeated sales_id",
-                   42: "Check failed on sale staging: the file is empty",
-                   43: "Check failed on book staging: the file must not contain repeated book_id"}
+    assert hdr == {41: "Check failed on sale staging: sales_id stands on several lines",
+                   42: "Check failed on sale staging: no line was staged",
+                   43: "Check failed on book staging: book_id stands on several lines"}
     det = sorted(map(tuple, spark.read.parquet(os.path.join(log_dir, "details")).collect()))
     assert det == [(41, "28"), (42, "No rows in sale staging"), (43, "4")]
 
