@@ -116,6 +116,9 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         last = min(max(last, first + 1), n)
         yield Block(data[at[first]:at[last]], at[first:last + 1] - at[first], first)
         first = last
+    # Arrow keeps freed memory for itself, and a task shares its executor's with others
+    del column, offsets, data
+    pa.default_memory_pool().release_unused()
 
 
 def word_shingles(block: Block, width: int = 5, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ The references are counted over all documents with a stated language.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,24 +54,24 @@ def _class_counts(block: Block) -> np.ndarray:
 
 
 def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's counts, summed over its texts."""
     for batch in batches:
         names, lang = np.unique(np.array(batch.column(1).to_pylist(), dtype=object).astype(str), return_inverse=True)
-        rows: list[tuple[str, str, int, int]] = []
+        classes = np.zeros((len(names), CLASSES), dtype=np.int64)
+        words: list[Counter] = [Counter() for _ in names]
         for block in blocks(batch.column(0)):
             own = lang[block.first:block.first + len(block)]
-            classes = _class_counts(block)
+            np.add.at(classes, own, _class_counts(block))
             starts, ends, at = block.words()
-            words = _short_words(block, starts, ends)
-            word_lang = np.repeat(own, np.diff(at))
+            short, word_lang = _short_words(block, starts, ends), np.repeat(own, np.diff(at))
             for k in np.unique(own):
-                name = str(names[k])
-                rows += [(name, "class", c, int(n)) for c, n in enumerate(classes[own == k].sum(axis=0)) if n]
-                keys, counts = np.unique(words[word_lang == k], return_counts=True)
-                rows += [(name, "word", int(w), int(n)) for w, n in zip(keys, counts, strict=True)]
-        cols = list(zip(*rows, strict=True)) or [[], [], [], []]
-        yield pa.RecordBatch.from_arrays([pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
-                                          pa.array(cols[2], pa.int64()), pa.array(cols[3], pa.int64())],
-                                         names=["lang", "kind", "key", "n"])
+                keys, counts = np.unique(short[word_lang == k], return_counts=True)
+                words[k].update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
+        for k, name in enumerate(names):
+            for kind, counts in (("class", dict(enumerate(classes[k].tolist()))), ("word", words[k])):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([str(name)] * len(counts), pa.string()), pa.array([kind] * len(counts), pa.string()),
+                     pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())], names=["lang", "kind", "key", "n"])
 
 
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
