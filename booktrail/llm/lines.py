@@ -144,6 +144,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
     out = []
     for t, gone in zip(text, dropped, strict=True):
+        if t is None:  # computed for every row, whether its result is used or not
+            out.append(None)
+            continue
         gone = set(gone)
         out.append("\n".join(line for k, line in enumerate(t.split("\n")) if k not in gone))
     return pd.Series(out, dtype=object)
