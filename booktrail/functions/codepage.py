@@ -20,9 +20,14 @@ _CP1250_UPPER = bytes(range(0x80, 0x100)).decode("cp1250", errors="replace")
 _UNASSIGNED_CLASS = "[" + "".join(chr(b) for b in UNASSIGNED_BYTES) + "]"
 
 
+def latin1_to_cp1250(text: Column) -> Column:
+    """Text whose code page 1250 bytes were read as ISO-8859-1."""
+    return F.translate(text, _LATIN1_UPPER, _CP1250_UPPER)
+
+
 def decode_cp1250(raw: Column) -> Column:
     """Unicode text of code page 1250 bytes, byte by byte."""
-    return F.translate(F.decode(raw, "ISO-8859-1"), _LATIN1_UPPER, _CP1250_UPPER)
+    return latin1_to_cp1250(F.decode(raw, "ISO-8859-1"))
 
 
 def has_unassigned_byte(raw: Column) -> Column:

@@ -128,14 +128,14 @@ def split_rejects(rows: DataFrame, spec) -> tuple[DataFrame, DataFrame]:
 
 
 def load_delimited_file(spark: SparkSession, path: str, spec, load_id: int) -> DataFrame:
-    """Read one delivered tab-separated file into staging rows, or reject it whole.
+    """Read one delivered file (tab-separated, code page 1250) into staging rows, or reject it whole.
 
     All columns and the corrupt-record column are evaluated together, so a
     wrong field count is never hidden by column pruning.
     """
     from booktrail.sources.files import read_delimited
 
-    good, rejects = split_rejects(read_delimited(spark, path, spec).persist(), spec)
+    good, rejects = split_rejects(read_delimited(spark, path, spec, cp1250=True).persist(), spec)
     bad = rejects.limit(5).collect()
     if bad:
         raise FileRejected(f"{path}: {[(r.reason, r.column) for r in bad]}")

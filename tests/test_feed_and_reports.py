@@ -185,3 +185,15 @@ def test_delimited_file_is_rejected_whole(spark, scratch):
         f.write("\r\n".join([header, good_line]) + "\r\n")
     rows = load_delimited_file(spark, ok, BOOKS, 7).collect()
     assert [(r.book_id, r.title, r.genre, r.load_id) for r in rows] == [("1", '"Tides"', "", 7)]
+
+
+def test_delivered_file_is_read_as_code_page_1250(spark, scratch):
+    from booktrail.plans.ingest import load_delimited_file
+    from booktrail.schemas import BOOKS
+
+    # A made-up catalogue line for the test, with Polish letters.
+    line = ("1", "Żółw i świt", "Łucja Dąb", "", "źródło", "PL", "10.0", "0.08", "10.8")
+    path = os.path.join(scratch, "polish.tsv")
+    with open(path, "wb") as f:
+        f.write(("\t".join(BOOKS.names) + "\r\n" + "\t".join(line) + "\r\n").encode("cp1250"))
+    assert [tuple(r) for r in load_delimited_file(spark, path, BOOKS, 7).collect()] == [(*line, 7)]
