@@ -88,7 +88,7 @@ def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame,
     j = (lines.join(broadcast_if_small(repeated), ["load_id", "sid_key"], "left")
          .join(cat, ["load_id", BOOK_KEY], "left"))
     books_arr = F.col("books")
-    n_books = F.coalesce(F.size(books_arr), F.lit(0))
+    n_books = F.when(books_arr.isNull(), 0).otherwise(F.size(books_arr))
     price_bad = F.coalesce(F.exists(books_arr, lambda b: differs(
         rtrim_spaces(F.col("unit_price")), rtrim_spaces(b["netto_value"]))), F.lit(False))
     gross_bad = F.coalesce(F.exists(books_arr, lambda b: gross_breaks(
