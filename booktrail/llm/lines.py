@@ -1,13 +1,13 @@
 """Near-equal lines across a corpus, of which only the first is kept.
 
 A line's set of character shingles gets a MinHash signature. Lines whose
-signatures agree on a whole band become candidates; candidates are compared on
-their full shingle sets, and linked lines form components, of which the line of
-the smallest doc_id stays.
+signatures agree on a whole band become candidates; all candidates of a band are
+compared on their full shingle sets, and linked lines form components, of which
+the line of the smallest doc_id stays.
 
-Equal lines are one node. In a band, each line is paired with the first and
-with the one before it, in an order that differs by band, so a band that very
-many lines share gives two pairs a line.
+Equal lines are one node, and bands with equal lines are one tile. Bands of more
+than TILE / 2 lines are cut into parts that meet pairwise in bounded tasks. Only
+links that join lines not joined before leave a task.
 """
 
 from __future__ import annotations
@@ -22,16 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from booktrail.llm.arrays import LOWER_VALUES, Block, Hasher, blocks, mix
+from booktrail.llm.near_duplicates import similar_links
 from booktrail.operators.components import connected_components
 from booktrail.session import checkpoint_dir
 
 SHINGLE = 8
-SIMILARITY = 0.8
+PERCENT = 80
 # Lines of fewer characters ("Yes.", a date) repeat by chance and always stay.
 MIN_CHARS = 30
 BANDS = 16
 BAND_ROWS = 4
 SLOTS = BANDS * BAND_ROWS
+TILE = 1024
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -96,39 +98,70 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["band", "line"])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines within each band; a band's rows follow each other."""
-    band = first = last = None
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(tile, line): the lines that have to be compared with each other; rows come ordered by band, then line."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         if not len(batch):
             continue
         bands, lines = (batch.column(k).to_numpy() for k in (0, 1))
-        new = np.append(True, bands[1:] != bands[:-1])
-        new[0] = bands[0] != band
-        head = np.where(new, np.arange(len(bands)), -1)
-        head = np.maximum.accumulate(head)
-        hub = np.where(head >= 0, lines[np.maximum(head, 0)], first if first is not None else 0)
-        before = np.append(last if last is not None else 0, lines[:-1])
-        band, first, last = bands[-1], hub[-1], lines[-1]
-        near, own = np.stack([hub, before], axis=1)[~new].reshape(-1), np.repeat(lines[~new], 2)
-        pairs = np.unique(np.stack([np.minimum(near, own), np.maximum(near, own)], axis=1), axis=0)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        last = int(np.searchsorted(bands, bands[-1]))
+        if last:  # the last band may go on in the next batch
+            yield from _cut([*held, (bands[:last], lines[:last])])
+            held = []
+        held.append((bands[last:], lines[last:]))
+    if held:
+        yield from _cut(held)
+
+
+def _cut(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The tiles of whole bands."""
+    bands, lines = (np.concatenate(x) for x in zip(*held, strict=True))
+    once = np.append(True, (bands[1:] != bands[:-1]) | (lines[1:] != lines[:-1]))
+    bands, lines = bands[once], lines[once].view(np.uint64)
+    first = np.flatnonzero(np.append(True, bands[1:] != bands[:-1]))
+    n = np.diff(np.append(first, len(bands)))
+    members = mix(np.add.reduceat(mix(lines), first))
+    parts = -(-2 * n // TILE)
+    short = np.repeat((n > 1) & (parts == 1), n)
+    yield _tile_rows(np.repeat(members, n)[short], lines[short])
+    for k in np.flatnonzero(parts > 1):
+        own = lines[first[k]:first[k] + n[k]]
+        part = (mix(own ^ members[k]) % np.uint64(parts[k])).astype(np.int64)
+        for step in range(1, parts[k]):
+            other = (part + step) % parts[k]
+            pair = np.minimum(part, other) * parts[k] + np.maximum(part, other)
+            yield _tile_rows(mix(members[k] + mix(pair.astype(np.uint64) + np.uint64(1))), own)
+
+
+def _tile_rows(tile: np.ndarray, line: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(tile.view(np.int64)), pa.array(line.view(np.int64))], names=["tile", "line"])
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect all similar lines of each tile; a tile's rows follow each other."""
+    tile, members = None, {}
+
+    def done() -> list[tuple[int, int]]:
+        nodes = list(members)
+        return [(nodes[x], nodes[y]) for x, y in similar_links(list(members.values()), PERCENT)] if len(nodes) > 1 else []
+
+    def rows(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-
-def shingle_set(text: str) -> set[str]:
-    text = "".join(c.lower() if c < "\x80" else c for c in text)
-    return {text[i:i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
-
-
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            a, b = shingle_set(a), shingle_set(b)
-            both = len(a & b)
-            keep.append(both >= SIMILARITY * (len(a) + len(b) - both))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+        links = []
+        tiles, nodes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for block in blocks(batch.column(2)):
+            text, _, _, line, shingles = _line_shingles(block)
+            cuts = np.searchsorted(line, np.arange(len(text) + 1)).tolist()
+            for k, row in enumerate((text + block.first).tolist()):
+                if tiles[row] != tile:
+                    links += done()
+                    tile, members = tiles[row], {}
+                members[nodes[row]] = np.unique(shingles[cuts[k]:cuts[k + 1]])
+        yield rows(links)
+    yield rows(done())
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,9 +201,11 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
     kind = "_row struct<doc_id:bigint,hash:bigint>, line_no int, line long"
     lines = (texts.mapInArrow(_keys, kind).groupBy("line")
              .agg(F.min(F.struct("_row", "line_no")).alias("first"), F.max(F.struct("_row", "line_no")).alias("last")).checkpoint())
-    pairs = (texts.select("text").mapInArrow(_bands, "band long, line long").repartition("band").sortWithinPartitions("band", F.xxhash64("band", "line"))
-             .mapInArrow(_pairs, "a long, b long").distinct().checkpoint())
-    group = connected_components(_similar(pairs, lines, texts)).withColumnRenamed("node", "line")
+    tiles = (texts.select("text").mapInArrow(_bands, "band long, line long").repartition("band").sortWithinPartitions("band", "line")
+             .mapInArrow(_tiles, "tile long, line long").distinct().checkpoint())
+    links = (tiles.join(_wording(tiles, lines, texts), "line").select("tile", "line", "text")
+             .repartition("tile").sortWithinPartitions("tile").mapInArrow(_links, "a long, b long"))
+    group = connected_components(links).withColumnRenamed("node", "line")
     # where each line that occurs again, or has near-equals, is kept
     placed = lines.select("line", "first", "last").join(group, "line", "left")
     keeper = placed.where("component is not null").groupBy("component").agg(F.min("first").alias("keeper"))
@@ -185,12 +220,9 @@ def dedupe_lines(docs: DataFrame) -> DataFrame:
                       F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_removed"))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of lines whose full shingle sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(lines.select("line", "first"), "line")
-    wording = (ends.join(texts, F.col("first._row") == F.col("_row"))
-               .select("line", F.element_at(F.split("text", "\n", -1), F.col("first.line_no") + 1).alias("text"))
-               .dropDuplicates(["line"]))
-    return (pairs.join(wording.select(F.col("line").alias("a"), F.col("text").alias("x")), "a")
-            .join(wording.select(F.col("line").alias("b"), F.col("text").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(_verified, "a long, b long"))
+def _wording(tiles: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """(line, text) of the lines in tiles, each read where it comes first."""
+    wanted = (tiles.select("line").distinct().join(lines.select("line", "first"), "line")
+              .groupBy("first._row").agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted")))
+    return (texts.join(wanted, "_row").select(F.split("text", "\n", -1).alias("parts"), F.explode("wanted").alias("at"))
+            .select("at.line", F.element_at("parts", F.col("at.line_no") + 1).alias("text")).dropDuplicates(["line"]))

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from booktrail.llm import chat, decontaminate, language, lines, main_text, mixing, near_duplicates, personal_data, quality, repeated_spans
@@ -98,6 +99,30 @@ def test_lines(spark, empty):
     assert lines.dedupe_lines(empty).collect() == []
 
 
+def test_lines_compares_all_of_a_band(spark):
+    line = prose(27, 12)
+    rows = [(0, line)]
+    for k in range(1, 400):  # a run of two characters differs from the line, and most differ too much from each other
+        at = 2 * k % 156
+        rows.append((k, line[:at] + f"{chr(65 + k // 20)}{chr(75 + k % 20)}" + line[at + 2:]))
+    got = lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 0").collect()
+    assert [r.doc_id for r in got] == [0]
+
+
+def test_long_bands_meet_in_parts():
+    n = 3 * lines.TILE
+    batches = [pa.RecordBatch.from_pydict({"band": [7] * n, "line": list(range(n))}), pa.RecordBatch.from_pydict({"band": [7, 8, 9, 9], "line": [n, 1, 4, 5]})]
+    tiles = {}
+    for batch in lines._tiles(iter(batches)):
+        for tile, line in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            tiles.setdefault(tile, []).append(line)
+    assert max(map(len, tiles.values())) < 1.5 * lines.TILE
+    met = np.zeros((n + 1, n + 1), dtype=bool)
+    for members in tiles.values():
+        met[np.ix_(members, members)] = True
+    assert met.all() and [4, 5] in tiles.values() and [1] not in tiles.values()
+
+
 def test_benchmark(spark, docs, empty):
     item = prose(20, 3)
     bench = spark.createDataFrame([(1, item.upper()), (2, item[:30] + "#" + item[31:]), (3, prose(20, 77)), (4, None), (5, "")], "item_id long, text string")
