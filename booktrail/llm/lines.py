@@ -21,15 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from booktrail.llm.arrays import LOWER_VALUES, Block, Hasher, blocks, mix
+from booktrail.llm.arrays import IS_SPACE, LOWER_VALUES, Block, Hasher, blocks, mix
 from booktrail.llm.near_duplicates import similar_links
 from booktrail.operators.components import connected_components
 from booktrail.session import checkpoint_dir
 
 SHINGLE = 8
 PERCENT = 80
-# Lines of fewer characters ("Yes.", a date) repeat by chance and always stay.
-MIN_CHARS = 30
 BANDS = 16
 BAND_ROWS = 4
 SLOTS = BANDS * BAND_ROWS
@@ -38,9 +36,10 @@ _NONE = np.uint64(2**64 - 1)
 
 
 def _line_shingles(block: Block, shingles: bool = True) -> tuple[np.ndarray, ...]:
-    """For each line of MIN_CHARS or more: its text, its number there, its hash, and its shingles' hashes.
+    """For each line that is not blank: its text, its number there, and its hash.
 
-    If asked for, the shingles follow as one array, after the line each belongs to.
+    If asked for, the shingles' hashes follow as one array, after the line each
+    belongs to; then lines too short for a shingle are left out.
     """
     breaks = np.flatnonzero(block.data == 10)
     edge = np.zeros(len(block.data) + 1, dtype=bool)
@@ -55,14 +54,15 @@ def _line_shingles(block: Block, shingles: bool = True) -> tuple[np.ndarray, ...
     number = np.arange(len(starts)) - first[text]
     points = np.append(np.flatnonzero((block.data & 0xC0) != 0x80), len(block.data))
     a, b = np.searchsorted(points, starts), np.searchsorted(points, ends)
-    long = np.flatnonzero(b - a >= MIN_CHARS)
+    filled = np.append(0, np.cumsum(~IS_SPACE[block.data]))
+    kept = np.flatnonzero((filled[ends] > filled[starts]) & (b - a >= (SHINGLE if shingles else 1)))
     hashes = Hasher(LOWER_VALUES[block.data])
-    own = text[long], number[long], hashes(starts[long], ends[long])
+    own = text[kept], number[kept], hashes(starts[kept], ends[kept])
     if not shingles:
         return own
-    n = b[long] - a[long] - SHINGLE + 1
-    line = np.repeat(np.arange(len(long)), n)
-    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + a[long][line]
+    n = b[kept] - a[kept] - SHINGLE + 1
+    line = np.repeat(np.arange(len(kept)), n)
+    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + a[kept][line]
     return *own, line, hashes(points[at], points[at + SHINGLE])
 
 
@@ -188,9 +188,10 @@ def _without(text: pd.Series, dropped: pd.Series) -> pd.Series:
 def dedupe_lines(docs: DataFrame) -> DataFrame:
     """`docs` with near-equal lines left only where they come first.
 
-    Lines end at a line feed. Those of 30 or more characters are linked if
-    their sets of 8-character shingles have a similarity of at least 0.8; of a
-    component, the line of the smallest doc_id (then the earliest) stays. `text`
+    Lines end at a line feed. They are linked if their sets of 8-character
+    shingles have a similarity of at least 0.8, shorter ones if they are equal
+    but for the case of A-Z; of a component, the line of the smallest doc_id
+    (then the earliest) stays. Blank lines part paragraphs and all stay. `text`
     holds the remaining lines; n_removed, the number of lines taken out, is
     added and replaces a column of that name. Null and empty texts stay as they
     are. Rows with equal doc_id and text count as one and come back alike.

@@ -95,10 +95,16 @@ def test_lines(spark, empty):
     line = prose(20, 9)
     rows = [(2, f"Hi.\n{line}\nend"), (1, line), (3, "Hi.\n" + line[:-6] + " other"), (4, None), (5, "")]
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: (line, 0), 2: ("Hi.\nend", 1), 3: ("Hi.", 1), 4: (None, 0), 5: ("", 0)}
+    assert got == {1: (line, 0), 2: ("Hi.\nend", 1), 3: ("", 2), 4: (None, 0), 5: ("", 0)}
     assert lines.dedupe_lines(empty).collect() == []
 
 
+def test_short_lines_stay_once(spark):
+    rows = [(1, "Read more\n\nOne.\n  \nTwo."), (2, "One.\n\nThree.\n  \nRead more"), (3, "read more\nTwo")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\nThree.\n  ", 2), 3: ("Two", 1)}
+
+
 def test_lines_compares_all_of_a_band(spark):
     line = prose(27, 12)
     rows = [(0, line)]
