@@ -3,11 +3,11 @@
 The parser's events cut a page into lines, one for each block element. A line's
 density is its text in proportion to its tags. Densities, smoothed over
 neighbouring lines with a Gaussian, fall into two clusters; the dense one
-marks where the content lies. The innermost element that holds most of the dense
-text is the content's region, and all its lines belong to the main text, short
-ones too, but for parts that are set apart by their element or name, such as
-adverts. Without such an element, the text runs from the first dense line to the
-last.
+marks where the content lies. The article or main element that holds most of the
+dense text is the content's region; on pages without one, it is the innermost
+section or div that does. All its lines belong to the main text, short ones too,
+but for parts that are set apart by their element or name, such as adverts.
+Without such an element, the text runs from the first dense line to the last.
 """
 
 from __future__ import annotations
@@ -50,14 +50,14 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # element, its number, whether it is set apart
-        self.lines: list[tuple[str, int, tuple[tuple[int, float], ...]]] = []
+        self.lines: list[tuple[str, int, tuple[tuple[int, str], ...]]] = []
         self.parts: list[str] = []
         self.tags = self.number = 0
 
     def end_line(self) -> None:
         text = _WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.tags, tuple((n, REGIONS[name]) for name, n, _ in self.open if name in REGIONS)))
+            self.lines.append((text, self.tags, tuple((n, name) for name, n, _ in self.open if name in REGIONS)))
         self.parts.clear()
         self.tags = 0
 
@@ -129,14 +129,15 @@ def main_text(html: str) -> str:
         return ""
     sizes = [len(text) for text, _, _ in page.lines]
     dense = dense_lines(sizes, [tags for _, tags, _ in page.lines])
-    held: dict[tuple[int, float], int] = {}
+    held: dict[tuple[int, str], int] = {}
     for size, (_, _, around), taken in zip(sizes, page.lines, dense, strict=True):
         for region in around if taken else ():
             held[region] = held.get(region, 0) + size
     total = sum(size for size, taken in zip(sizes, dense, strict=True) if taken)
-    # the innermost that holds enough; numbers rise inwards
-    region = max((r for r, size in held.items() if size >= r[1] * total), default=None)
-    if region:
+    enough = [r for r, size in held.items() if size >= REGIONS[r[1]] * total]
+    if enough:
+        # numbers rise inwards: a whole article with what it holds, or else the innermost block
+        region = next((min(own) for name in ("article", "main") if (own := [r for r in enough if r[1] == name])), max(enough))
         return " ".join(text for text, _, around in page.lines if region in around)
     first, last = np.flatnonzero(dense)[[0, -1]]
     return " ".join(text for text, _, _ in page.lines[first:last + 1])

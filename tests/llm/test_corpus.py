@@ -167,6 +167,12 @@ def test_main_text():
     assert main_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_main_text_keeps_what_stands_beside_an_inner_block(element):
+    page = f"<body><nav>Home</nav><{element}><h1>Head</h1><div><p>{prose(60, 8)}</p><p>{prose(60, 9)}</p></div><p>End</p></{element}><footer>x</footer>"
+    assert main_text.main_text(page) == f"Head {prose(60, 8)} {prose(60, 9)} End"
+
+
 def test_chat_round_trip(spark):
     # made-up turns with control strings inside
     for _ in range(2000):
