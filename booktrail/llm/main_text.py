@@ -13,6 +13,7 @@ Without such an element, the text runs from the first dense line to the last.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,34 +31,41 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # Elements that never hold main text.
 APART = frozenset("head title script style noscript template nav header footer aside form button select option textarea "
                   "iframe object svg canvas dialog menu figure audio video".split()) - {"figure"}
-# Words in a class, id or role that say the same.
+# Words in a class, id or role that say the same, unless the element holds the content.
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|masthead|"
     r"comments?|replies|respond|disqus|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|login|"
     r"share|sharing|social|related|recommend\w*|widget|toolbar|pagination|pager|copyright|legal|complementary|contentinfo|"
     r"navigation|search)(?=$|[\s_-])", re.IGNORECASE)
+# In an article, these name its own heading.
+HEADINGS = frozenset(("header", "masthead"))
 # Elements that can be the content's region, and the share of the dense text that they have to hold.
 REGIONS = {"article": 0.5, "main": 0.5, "section": 0.8, "div": 0.8, "td": 0.8}
 # A new one of these ends an open one of the same row.
 CLOSES = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dd": ("dd", "dt"), "dt": ("dd", "dt"),
           "option": ("option",)}
+# Their attributes say nothing about their text.
+WHOLE = frozenset(("html", "body", "main", "article"))
 _WHITE = re.compile(r"\s+")
 
+Line = tuple[str, int, tuple[tuple[int, str], ...], tuple[int, ...]]
+
 
 class _Lines(HTMLParser):
-    """Cuts a page into lines: text, number of tags, and the possible regions around it."""
+    """Cuts a page into lines: text, number of tags, the possible regions around it, and the elements around it that a name sets apart."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # element, its number, whether it is set apart
-        self.lines: list[tuple[str, int, tuple[tuple[int, str], ...]]] = []
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # element, its number, whether it is set apart, and by which names
+        self.lines: list[Line] = []
         self.parts: list[str] = []
+        self.named: tuple[int, ...] = ()  # of the text in parts
         self.tags = self.number = 0
 
     def end_line(self) -> None:
         text = _WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.tags, tuple((n, name) for name, n, _ in self.open if name in REGIONS)))
+            self.lines.append((text, self.tags, tuple((n, name) for name, n, *_ in self.open if name in REGIONS), self.named))
         self.parts.clear()
         self.tags = 0
 
@@ -74,13 +82,15 @@ class _Lines(HTMLParser):
                     break
                 if self.open[k][0] not in INLINE:
                     break
-        apart = bool(self.open and self.open[-1][2]) or tag in APART or any(
-            k in ("hidden",) or k == "aria-hidden" and v == "true" or k in ("class", "id", "role") and v and APART_NAMES.search(v)
-            for k, v in attrs if tag not in ("html", "body", "main", "article"))
-        if tag == "header" and any(name == "article" for name, *_ in self.open) and not self.open[-1][2]:
-            apart = False  # an article's own heading
+        apart, named = self.open[-1][2:] if self.open else (False, ())
+        in_article = any(name == "article" for name, *_ in self.open)
         self.number += 1
-        self.open.append((tag, self.number, apart))
+        if not (tag == "header" and in_article):  # an article's own heading
+            apart = apart or tag in APART or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs if tag not in WHOLE)
+            words = {w.strip(" \t\r\n_-").lower() for k, v in attrs if tag not in WHOLE and k in ("class", "id", "role") and v for w in APART_NAMES.findall(v)}
+            if words - HEADINGS if in_article else words:
+                apart, named = apart or tag in INLINE, (*named, self.number)
+        self.open.append((tag, self.number, apart, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -97,8 +107,39 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.parts.append(data)
+        _, _, apart, named = self.open[-1] if self.open else ("", 0, False, ())
+        if apart:
+            return
+        if named != self.named:
+            self.end_line()
+            self.named = named
+        self.parts.append(data)
+
+
+def _content_names(lines: list[Line]) -> set[int]:
+    """Of the elements that a name sets apart, those that hold the content after all.
+
+    These are the ones around the page's chief article (or main element): the
+    one inside the fewest such elements, then the longest. Within it, or on a
+    page without one, they are those with as much of the dense text as a region.
+    """
+    sizes: dict[tuple[int, str], int] = {}
+    outside: dict[tuple[int, str], tuple[int, ...]] = {}
+    for text, _, around, named in lines:
+        for region in around:
+            if region[1] in ("article", "main"):
+                sizes[region] = sizes.get(region, 0) + len(text)
+                outside[region] = tuple(n for n in named if n < region[0])
+    found: set[int] = set()
+    chief = min(sizes, key=lambda r: (r[1] != "article", len(outside[r]), -sizes[r]), default=None)
+    if chief:
+        found.update(outside[chief])
+        lines = [line for line in lines if chief in line[2]]
+    dense = dense_lines([len(line[0]) for line in lines], [line[1] for line in lines])
+    held = Counter()
+    for (text, _, _, named), taken in zip(lines, dense, strict=True):
+        held.update(dict.fromkeys((0, *named) if taken else (), len(text)))
+    return found | {n for n, size in held.items() if size >= REGIONS["div"] * held[0]}
 
 
 def dense_lines(texts: list[int], tags: list[int]) -> np.ndarray:
@@ -125,12 +166,16 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = page.lines
+    if any(named for *_, named in lines):
+        content = _content_names(lines)
+        lines = [line for line in lines if content.issuperset(line[3])]
+    if not lines:
         return ""
-    sizes = [len(text) for text, _, _ in page.lines]
-    dense = dense_lines(sizes, [tags for _, tags, _ in page.lines])
+    sizes = [len(text) for text, *_ in lines]
+    dense = dense_lines(sizes, [tags for _, tags, *_ in lines])
     held: dict[tuple[int, str], int] = {}
-    for size, (_, _, around), taken in zip(sizes, page.lines, dense, strict=True):
+    for size, (_, _, around, _), taken in zip(sizes, lines, dense, strict=True):
         for region in around if taken else ():
             held[region] = held.get(region, 0) + size
     total = sum(size for size, taken in zip(sizes, dense, strict=True) if taken)
@@ -138,9 +183,9 @@ def main_text(html: str) -> str:
     if enough:
         # numbers rise inwards: a whole article with what it holds, or else the innermost block
         region = next((min(own) for name in ("article", "main") if (own := [r for r in enough if r[1] == name])), max(enough))
-        return " ".join(text for text, _, around in page.lines if region in around)
+        return " ".join(text for text, _, around, _ in lines if region in around)
     first, last = np.flatnonzero(dense)[[0, -1]]
-    return " ".join(text for text, _, _ in page.lines[first:last + 1])
+    return " ".join(text for text, *_ in lines[first:last + 1])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -173,6 +173,17 @@ def test_main_text_keeps_what_stands_beside_an_inner_block(element):
     assert main_text.main_text(page) == f"Head {prose(60, 8)} {prose(60, 9)} End"
 
 
+def test_main_text_in_elements_with_telling_names():
+    body, talk = f"<p>{prose(60, 8)}</p>", f"<div id='comments'><article>{prose(70, 9)}</article></div>"
+    article = f"<article><div class='post-header'><h1>Head</h1></div>{body}<div class='share'>Tell all</div></article>"
+    side = f"<div class='sidebar'>{prose(8, 2)}</div>"
+    want = f"Head {prose(60, 8)}"
+    assert main_text.main_text(f"<body><div class='layout has-sidebar'>{side}{article}{talk}</div></body>") == want
+    assert main_text.main_text(f"<body>{side}{article}{talk}</body>") == want
+    assert main_text.main_text(f"<body><div class='layout has-sidebar'>{side}<h1>Head</h1>{body}</div></body>") == want
+    assert main_text.main_text(f"<body><main><div class='with-sidebar'><h1>Head</h1>{body}</div>{side}</main></body>") == want
+
+
 def test_chat_round_trip(spark):
     # made-up turns with control strings inside
     for _ in range(2000):
