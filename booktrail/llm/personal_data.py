@@ -1,11 +1,12 @@
 """Personal data in texts: fixed patterns, and contexts learned from what those find.
 
 The fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
-What they find seeds the learning: each word that stands before a seed, with
-the seed's outline, forms a contextual pattern ("tel 99 99-9999"). Patterns that
-mostly hold known identifiers are trusted, the other values they hold become
-identifiers of that kind, and these support further patterns. Trusted patterns
-then add what the fixed ones missed, such as numbers in a local notation.
+What they find seeds the learning. The word that stands before a value ("tel"),
+the value's outline ("99 99-9999") and both together are its patterns. Patterns
+that mostly hold known identifiers of a kind are trusted, the other values they
+hold that can be of that kind become known too, and these support further
+patterns. Trusted words, alone or with an outline, then add what the fixed
+patterns missed, such as numbers in a local notation.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP6 = re.compile(r"[0-9A-Fa-f]*(:[0-9A-Fa-f]*){2,7}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What may be an identifier: words with a digit or @, and the numbers that follow each other.
@@ -73,6 +75,20 @@ def outline(value: str) -> str:
     return re.sub("a+", "a", re.sub(r"[^\W\d_]", "a", re.sub("[0-9]", "9", value)))
 
 
+def possible_kinds(value: str) -> list[str]:
+    """The kinds of identifier that a value can be, whatever its notation."""
+    if "@" in value:
+        return ["email"]
+    if IP6.fullmatch(value):
+        return ["ip"]
+    if WORD.search(value):
+        return []
+    digits = sum(c.isdigit() for c in value)
+    if value.count(".") == 3 and not re.search(r"[^0-9.]|[0-9]{4}", value):
+        return ["ip", "phone"] if 7 <= digits <= 15 else ["ip"]
+    return [kind for kind, least, most in (("card", 13, 19), ("phone", 6, 15)) if least <= digits <= most]
+
+
 def _context(text: str, start: int) -> str:
     """The last word before a position on the same line, in lower case."""
     before = text[max(0, start - 60):start].rpartition("\n")[2]
@@ -81,22 +97,22 @@ def _context(text: str, start: int) -> str:
 
 
 def instances(text: str) -> Iterator[tuple[str, str, int, int, str | None, float]]:
-    """(pattern, value, start, end, kind, cue) of all that may be an identifier.
+    """(word, value, start, end, kind, cue) of all that may be an identifier.
 
     kind is null if the fixed patterns miss it; cue is one over the number of
-    times that the text has the pattern's word.
+    times that the text has the word before the value.
     """
     plain = list(_plain_instances(text))
     uses = Counter(WORD.findall(text.lower())) if plain else {}
     for x in plain:
-        yield *x, 1 / max(uses.get(x[0].partition(" ")[0], 1), 1)
+        yield *x, 1 / max(uses.get(x[0], 1), 1)
 
 
 def _plain_instances(text: str) -> Iterator[tuple[str, str, int, int, str | None]]:
     known = fixed_spans(text)
     for kind, start, end in known:
         if word := _context(text, start):
-            yield f"{word} {outline(text[start:end])}", text[start:end], start, end, kind
+            yield word, text[start:end], start, end, kind
     taken = sorted((a, b) for _, a, b in known)
     for m in VALUE.finditer(text):
         value = m[0].strip(".,;:!?\"'()[]{}<>|*#$%&")
@@ -105,7 +121,7 @@ def _plain_instances(text: str) -> Iterator[tuple[str, str, int, int, str | None
         start = m.start() + m[0].index(value)
         end = start + len(value)
         if not any(a < end and start < b for a, b in taken) and (word := _context(text, start)):
-            yield f"{word} {outline(value)}", value, start, end, None
+            yield word, value, start, end, None
 
 
 def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,35 +135,46 @@ def _per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _instances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["_row", "pattern", "value", "start", "end", "kind", "cue"]
-    types = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.float64()]
+    names = ["_row", "word", "value", "start", "end", "kind", "cue", "outline", "kinds"]
+    types = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.string(), pa.list_(pa.string())]
     for batch in batches:
-        rows = [(i, *x) for i, t in enumerate(batch.column(1)) for x in instances(t.as_py() or "")]
+        rows = [(i, *x, outline(x[1]), sorted({*possible_kinds(x[1]), *([x[4]] if x[4] else [])}))
+                for i, t in enumerate(batch.column(1)) for x in instances(t.as_py() or "")]
         cols = list(zip(*rows, strict=True)) or [[] for _ in names]
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(cols[0], pa.int64())),
                                           *(pa.array(c, t) for c, t in zip(cols[1:], types, strict=True))], names=names)
 
 
+def _patterns(found: DataFrame) -> DataFrame:
+    """`found` with a row for each pattern of a value and each kind that it can be."""
+    both = F.concat_ws(" ", "word", "outline")
+    return (found.withColumn("of", F.explode("kinds")).drop("kinds")
+            .withColumn("pattern", F.explode(F.array(F.col("word"), both, F.concat(F.lit(" "), "outline")))))
+
+
 def learn_contexts(found: DataFrame) -> DataFrame:
-    """Trusted patterns and their kind, from rows of (pattern, value, kind, cue).
+    """Trusted patterns and their kind, from rows of (word, outline, value, kind, kinds, cue).
 
-    Scores go back and forth between patterns and values: a pattern's is the
-    mean over its different values, a value's the best of its patterns'.
+    A pattern is a word, a word and an outline, or a space and an outline. Scores
+    go back and forth between patterns and values: a pattern's is the mean over
+    its different values that can be of the kind, a value's the best of its
+    patterns'.
     """
-    edges = found.groupBy("pattern", "value").agg(F.max("kind").alias("kind"), F.avg("cue").alias("cue")).checkpoint()
-    known = edges.where("kind is not null").select("value", "kind").distinct().withColumn("score", F.lit(1.0))
-    trusted = None
+    bare = F.col("pattern").startswith(" ")
+    edges = (_patterns(found.select("word", "outline", "value", "kind", "kinds", "cue")).groupBy("pattern", "value", "of")
+             .agg(F.max("kind").alias("kind"), F.avg("cue").alias("cue")).checkpoint())
+    seeds = edges.where("kind = of").select("value", "of").distinct().withColumn("score", F.lit(1.0))
+    sizes = edges.groupBy("pattern", "of").agg(F.count("*").alias("n"), F.avg("cue").alias("cue")).where(bare | (F.col("cue") >= MIN_CUE))
+    known, trusted = seeds, None
     for _ in range(ROUNDS):
-        sizes = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.avg("cue").alias("cue")).where(F.col("cue") >= MIN_CUE)
-        trusted = (edges.select("pattern", "value").join(known, "value").groupBy("pattern", "kind")
-                   .agg(F.count("*").alias("known"), F.sum("score").alias("sum")).join(sizes, "pattern")
+        trusted = (edges.select("pattern", "value", "of").join(known, ["value", "of"]).groupBy("pattern", "of")
+                   .agg(F.count("*").alias("known"), F.sum("score").alias("sum")).join(sizes, ["pattern", "of"])
                    .withColumn("trust", F.col("sum") / F.col("n"))
-                   .where((F.col("known") >= MIN_VALUES) & (F.col("trust") >= TRUSTED))
-                   .groupBy("pattern").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("trust")).checkpoint())
-        more = (edges.where("kind is null").select("pattern", "value").join(trusted, "pattern")
-                .groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("score")))
-        known = edges.where("kind is not null").select("value", "kind").distinct().withColumn("score", F.lit(1.0)).union(more)
-    return trusted.select("pattern", "kind")
+                   .where((F.col("known") >= MIN_VALUES) & (F.col("trust") >= TRUSTED)).select("pattern", "of", "trust").checkpoint())
+        more = (edges.where("kind is null").select("pattern", "value", "of").join(trusted, ["pattern", "of"])
+                .groupBy("value", "of").agg(F.max("trust").alias("score")))
+        known = seeds.union(more).groupBy("value", "of").agg(F.max("score").alias("score"))
+    return trusted.where(~bare)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -163,8 +190,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts = docs.select(row.alias("_row"), F.col("text").cast("string").alias("text"))
     key = "_row struct<doc_id:bigint,hash:bigint>"
     base = texts.mapInArrow(_per_document, f"{key}, n_email long, n_ip long, n_card long, n_phone long, fixed array<string>")
-    found = texts.mapInArrow(_instances, f"{key}, pattern string, value string, start int, end int, kind string, cue double").checkpoint()
-    learned = (found.where("kind is null").drop("kind").join(learn_contexts(found), "pattern").groupBy("_row")
+    found = texts.mapInArrow(_instances, f"{key}, word string, value string, start int, end int, kind string, cue double, outline string, kinds array<string>").checkpoint()
+    learned = (_patterns(found.where("kind is null")).join(learn_contexts(found), ["pattern", "of"])
+               .groupBy("_row", "start", "end").agg(F.max_by("of", F.struct("trust", "of")).alias("kind")).groupBy("_row")
                .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("spans"))
                .select("_row", F.transform("spans", lambda k: F.concat_ws(":", k["kind"], k["start"], k["end"])).alias("learned")))
     return (base.join(learned, "_row", "left")

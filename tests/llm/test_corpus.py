@@ -160,6 +160,15 @@ def test_personal_data(spark):
     assert (got[8].fixed, got[8].n_ip, got[9].fixed) == (["email:5:20"], 0, [])
 
 
+def test_personal_data_in_new_notations(spark):
+    # made-up numbers: most after "phone" are international, all after "tel" are local
+    numbers = [f"phone +1 (555) 010-{i:04d}" for i in range(20)] + [f"phone 555-01{i}" for i in range(10, 15)] + [f"tel 555-01{i}" for i in range(10, 16)]
+    rows = [(i, f"{prose(9, i)} {n} {prose(5, i)}") for i, n in enumerate(numbers)] + [(50 + i, f"{prose(4, i)} on 2024-01-{i + 10} on {prose(4, i)}") for i in range(5)]
+    got = {r.doc_id: r.learned for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = {i: [f"phone:{text.index('555-')}:{text.index('555-') + 8}"] if i >= 20 else [] for i, text in rows if i < 31}
+    assert got == want | {50 + i: [] for i in range(5)}
+
+
 def test_main_text():
     body = "<p>" + prose(60, 8) + " &amp; more</p>"
     page = f"<body><nav><a>Home</a></nav><div class='cookie-notice'>{body}</div><article><h1>Head</h1>{body}<ul><li>one<li>two</ul></article><footer>x</footer>"
