@@ -1,7 +1,7 @@
 """Language identification with Bloom filters of character n-grams, one bit a language.
 
 All languages' filters lie bit by bit in one table: entry i holds bit i of every
-filter. Looking an n-gram up in a few entries and taking the AND of what they
+filter, in as many 64-bit words as the languages need. Looking an n-gram up in a few entries and taking the AND of what they
 hold gives the set of languages that have it. A text's language is the one that
 has most of its n-grams, after taking off what the filter's false positives add.
 """
@@ -13,20 +13,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from booktrail.llm.arrays import mix
 
-# The filters learn from this many labelled texts of a language at most.
+# The filters learn from this many different labelled texts of a language at most.
 LEARNED_TEXTS = 3_000
 # ... and hold so many of its most frequent n-grams.
 LEARNED_NGRAMS = 8_000
 NGRAM = 4
 SLOTS = 1 << 18
 PROBES = 3
-LANGUAGES = 64
+WORD_BITS = 64
 UNKNOWN = "und"
 _CHUNK = 1 << 19
 _SPACE = 32
@@ -101,7 +101,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass
 class LanguageFilters:
-    """languages[i] owns bit i of each entry of `table`; `chance` is its rate of false positives."""
+    """languages[i] owns bit i % 64 of word i // 64 in each entry of `table`; `chance` is its rate of false positives."""
 
     languages: list[str]
     table: np.ndarray
@@ -109,25 +109,28 @@ class LanguageFilters:
 
     @staticmethod
     def build(known: dict[str, np.ndarray]) -> LanguageFilters:
-        table = np.zeros(SLOTS, dtype=np.uint64)
         names = sorted(known)
-        for bit, name in enumerate(names):
+        table = np.zeros((-(-len(names) // WORD_BITS), SLOTS), dtype=np.uint64)
+        filled = np.zeros(len(names))
+        for i, name in enumerate(names):
+            word, bit = table[i // WORD_BITS], np.uint64(1 << i % WORD_BITS)
             for slots in _slots(known[name]):
-                table[slots] |= np.uint64(1 << bit)
-        filled = np.array([np.count_nonzero(table & np.uint64(1 << bit)) / SLOTS for bit in range(len(names))])
+                word[slots] |= bit
+            filled[i] = np.count_nonzero(word & bit) / SLOTS
         return LanguageFilters(names, table, filled ** PROBES)
 
     def scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each text and language, the share of n-grams that the language has; and which texts have a letter."""
         grams, owner, lettered = ngrams(texts)
-        found = np.full(len(grams), 2**64 - 1, dtype=np.uint64)
-        for slots in _slots(grams):
-            found &= self.table[slots]
         total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
         out = np.zeros((len(texts), len(self.languages)))
-        for bit in range(len(self.languages)):
-            own = np.bincount(owner[(found >> np.uint64(bit) & np.uint64(1)).astype(bool)], minlength=len(texts)) / total
-            out[:, bit] = np.clip((own - self.chance[bit]) / (1 - self.chance[bit]), 0, 1)
+        for i in range(len(self.languages)):
+            if i % WORD_BITS == 0:
+                found = np.full(len(grams), 2**64 - 1, dtype=np.uint64)
+                for slots in _slots(grams):
+                    found &= self.table[i // WORD_BITS][slots]
+            own = np.bincount(owner[(found >> np.uint64(i % WORD_BITS) & np.uint64(1)).astype(bool)], minlength=len(texts)) / total
+            out[:, i] = np.clip((own - self.chance[i]) / (1 - self.chance[i]), 0, 1)
         return out, lettered
 
 
@@ -139,19 +142,20 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 def learn_languages(labelled: DataFrame) -> LanguageFilters:
     """Filters from rows of (lang, text).
 
-    At most 64 languages can be told apart, the most frequent ones. What the
-    driver receives is bounded by LEARNED_NGRAMS a language.
+    Each language is learned from its different texts, all of them or an even
+    choice. What the driver receives is bounded by LEARNED_NGRAMS a language.
     """
-    labelled = labelled.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    known = {}
-    for lang, n in sizes:
-        own = labelled.where(F.col("lang") == lang)
-        if n > LEARNED_TEXTS:  # an even choice by content, a little under the bound
-            own = own.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(950_000 * LEARNED_TEXTS / n))
-        top = (own.mapInArrow(_count_ngrams, "lang string, ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "ngram").limit(LEARNED_NGRAMS).select("ngram").toPandas())
-        known[lang] = top["ngram"].to_numpy(dtype=np.int64).view(np.uint64)
+    labelled = (labelled.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
+                .withColumn("hash", F.xxhash64("text", F.lit(7))))
+    sizes = labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    # an even choice by content, a little under the bound
+    share = F.when(F.col("n") > LEARNED_TEXTS, 0.95 * LEARNED_TEXTS / F.col("n")).otherwise(1.0)
+    chosen = (labelled.join(F.broadcast(sizes), "lang").where(F.pmod("hash", F.lit(2**53)) < share * 2**53)
+              .dropDuplicates(["lang", "hash"]).select("lang", "text"))
+    counts = chosen.mapInArrow(_count_ngrams, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
+    top = counts.withColumn("place", place).where(F.col("place") <= LEARNED_NGRAMS).select("lang", "ngram").toPandas()
+    known = {lang: own.to_numpy(dtype=np.int64).view(np.uint64) for lang, own in top.groupby("lang")["ngram"]}
     return LanguageFilters.build(known)
 
 

@@ -152,6 +152,15 @@ def test_language(spark, docs):
     assert got == {"the garden": "en", "der Garten": "de", "12 !": "und", None: "und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # made-up languages, each with letters of its own; the last has one text, many times over
+    texts = [(f"l{k:02d}", "".join(chr(0x4E00 + 40 * k + i) for i in range(30))) for k in range(70)]
+    rows = texts + [texts[-1]] * (2 * language.LEARNED_TEXTS)
+    filters = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    got = {r.lang: r.lang_pred for r in language.identify_languages(spark.createDataFrame(texts, "lang string, text string"), filters).collect()}
+    assert got == {lang: lang for lang, _ in texts}
+
+
 def test_personal_data(spark):
     # made-up people and numbers; the last of them is in no notation that the fixed patterns know
     rows = [(i, f"{prose(9, i)} hotline +1 (555) 010-{i:04d} {prose(5, i)}") for i in range(8)] + [(8, "mail a.b@example.com, 10.0.0.300"), (9, None)]
