@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from booktrail.llm import decontaminate, lines, mixing, near_duplicates, quality
+from booktrail.llm import decontaminate, lines, mixing, near_duplicates, phrases, quality, toxicity, whitening
 from booktrail.llm import language as languages
 from booktrail.llm import main_text as pages
 from booktrail.llm import personal_data as personal
@@ -68,3 +68,35 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the bytes that repeat 50 bytes or more of an earlier document, and a digest of the rest."""
     return spans.repeated_spans(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and leading component: its whitened value, and the vector's squared distance from the mean.
+
+    Entries are taken as whole numbers of 1/1024. With n vectors and their sum
+    S, the distance is that of n times the vector from S, so that it is exact;
+    it is null where it does not fit 64 bits.
+    """
+    table = _table(spark, folder, "embeddings")
+    vectors = table.where(whitening.is_usable("embedding")).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000).alias("vector"))
+    model = whitening.fit_whitening(vectors, "vector")
+    sums = F.array(*(F.lit(int(s)) for s in model.sums)).cast("array<bigint>")
+    apart = F.zip_with("vector", sums, lambda x, s: (x * model.n - s).cast("decimal(19,0)"))
+    square = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    return whitening.whiten(vectors, "vector", model).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), square.try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the phrases of two or three words that most belong together."""
+    return phrases.find_collocations(_table(spark, folder, "documents"))
+
+
+def toxic_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, and whether its label was held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labelled = docs.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    return toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled)).select("doc_id", "held_out", "score", "predicted", "evidence")
