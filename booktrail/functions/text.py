@@ -106,14 +106,44 @@ def round_cents(c: Column) -> Column:
     return F.round(c, 2)
 
 
-def gross_of(net: Column, vat: Column, exact_only: bool = False) -> Column:
-    """net × (1 + vat), exact, rounded half up to cents.
+def gross_of(net: Column, vat: Column) -> Column:
+    """net × (1 + vat), exact, rounded half up to cents."""
+    return round_cents(net * (F.lit(1).cast("decimal(1,0)") + vat))
 
-    With ``exact_only`` a product too wide for a decimal is NULL instead of an
-    error, for staged text whose numbers may be arbitrarily long.
-    """
-    factor = F.lit(1).cast("decimal(1,0)") + vat
-    return round_cents(F.try_multiply(net, factor) if exact_only else net * factor)
+
+# ---- staged numbers of any length ---------------------------------------------
+#
+# Spark keeps 38 digits of a decimal and cuts a product's decimals to make room.
+# So a long number is held as a whole number together with its count of decimals:
+# 1.25 is (125, 2). Products and sums of these are exact up to 38 digits.
+
+_WHOLE = "decimal(38,0)"
+
+
+def is_short_number(c: str | Column, decimals: int = 2) -> Column:
+    """Number text of at most 12 digits before and ``decimals`` after the dot, for which plain decimals are exact."""
+    return F.coalesce(col_(c).rlike(rf"^ *[+-]?[0-9]{{1,12}}(\.[0-9]{{1,{decimals}}})? *\z"), F.lit(False))
+
+
+def whole_and_decimals(c: str | Column) -> tuple[Column, Column]:
+    """Number text as (whole number, count of decimals); both NULL when it is not a number."""
+    number = F.when(is_number_text(c), F.trim(col_(c)))
+    decimals = F.regexp_extract(number, r"\.([0-9]*[1-9])0*\z", 1)
+    return F.concat(F.regexp_extract(number, "^[+-]?[0-9]+", 0), decimals).try_cast(_WHOLE), F.length(decimals)
+
+
+def power_of_ten(k: Column) -> Column:
+    return F.rpad(F.lit("1"), k + 1, "0").try_cast(_WHOLE)
+
+
+def as_decimal(whole: Column, decimals: Column, kind: str) -> Column:
+    """The number (whole, decimals) as a decimal type, rounded half up; NULL when it does not fit."""
+    digits = F.abs(whole).cast("string")
+    digits = F.lpad(digits, F.greatest(F.length(digits), decimals + 1), "0")
+    before = F.length(digits) - decimals
+    text = F.concat(F.when(whole < 0, "-").otherwise(""), F.substring(digits, F.lit(1), before), F.lit("."),
+                    F.substring(digits, before + 1, decimals), F.lit("0"))
+    return text.try_cast(kind)
 
 
 def differs(a: Column, b: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Label values of generated rows.
 COUNTRIES = ["PL", "ENG"]
-GENRES = ["Adventure", "Biography", "Cookery", "Essays", "Poetry", "Travel"]
+GENRES = ["Adventure", "Biography", "Cookery", "Essays", "History", "Poetry", "Travel"]
 AUTHORS = 10
 VAT_TEXT = "0.23"
 NIP_LOW, NIP_HIGH = 1_000_000_000, 2_147_483_647

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from booktrail.functions.text import (breaks_nonnegative_id, differs, gross_of, is_blank,
-                                      parse_iso_date, parse_number, rtrim_spaces)
+from booktrail.functions.text import (as_decimal, breaks_nonnegative_id, differs, gross_of, is_blank,
+                                      is_number_text, is_short_number, parse_iso_date, parse_number,
+                                      power_of_ten, rtrim_spaces, whole_and_decimals)
 from booktrail.operators.catalogue import BOOK_KEY, catalogue_for_sales
 from booktrail.operators.relational import broadcast_if_small, persist_tracked
 from booktrail.operators.staging import distinct_lines
@@ -45,23 +46,45 @@ RULE_MESSAGES = {
 }
 
 
+def _exact_netto(unit_price: Column, quantity: Column) -> tuple[Column, Column]:
+    (price, price_decimals), (count, count_decimals) = whole_and_decimals(unit_price), whole_and_decimals(quantity)
+    return F.try_multiply(price, count), price_decimals + count_decimals
+
+
 def expected_netto(unit_price: Column, quantity: Column) -> Column:
-    """unit_price × quantity_sold, exact, as decimal(38,6); NULL unless both are numbers."""
-    return F.try_multiply(parse_number(unit_price), parse_number(quantity)).cast("decimal(38,6)")
+    """unit_price × quantity_sold as decimal(38,6); NULL unless both are numbers.
+
+    Exact up to 38 digits. Short numbers, which are nearly all, take the faster way.
+    """
+    short = F.try_multiply(parse_number(unit_price), parse_number(quantity)).cast("decimal(38,6)")
+    return (F.when(is_short_number(unit_price) & is_short_number(quantity), short)
+            .otherwise(as_decimal(*_exact_netto(unit_price, quantity), "decimal(38,6)")))
 
 
 def net_breaks(netto: Column, unit_price: Column, quantity: Column) -> Column:
-    diff = F.abs(F.try_subtract(parse_number(netto), expected_netto(unit_price, quantity)))
-    return F.coalesce(diff > F.lit(0.001).cast("decimal(4,3)"), F.lit(True))
+    """True where netto_value is more than 0.001 off the product, or one of the three is not a number."""
+    short = F.abs(F.try_subtract(parse_number(netto), expected_netto(unit_price, quantity))) > F.lit(0.001).cast("decimal(4,3)")
+    (net, net_decimals), (product, decimals) = whole_and_decimals(netto), _exact_netto(unit_price, quantity)
+    most = F.greatest(net_decimals, decimals)
+    apart = F.abs(F.try_subtract(F.try_multiply(net, power_of_ten(most - net_decimals)),
+                                 F.try_multiply(product, power_of_ten(most - decimals))))
+    exact = F.try_multiply(apart, F.lit(1000).cast("decimal(38,0)")) > power_of_ten(most)
+    all_short = is_short_number(netto) & is_short_number(unit_price) & is_short_number(quantity)
+    return F.coalesce(F.when(all_short, short).otherwise(exact), F.lit(True))
 
 
 def expected_brutto(netto: Column, vat: Column) -> Column:
-    """netto × (1 + vat) rounded half up to cents, NULL when not computable."""
-    return gross_of(parse_number(netto), parse_number(vat), exact_only=True).try_cast("decimal(18,2)")
+    """netto × (1 + vat) rounded half up to cents once, NULL when not computable."""
+    short = gross_of(parse_number(netto), parse_number(vat)).try_cast("decimal(18,2)")
+    (net, net_decimals), (rate, rate_decimals) = whole_and_decimals(netto), whole_and_decimals(vat)
+    exact = as_decimal(F.try_multiply(net, F.try_add(rate, power_of_ten(rate_decimals))), net_decimals + rate_decimals, "decimal(18,2)")
+    return F.when(is_short_number(netto) & is_short_number(vat, 4), short).otherwise(exact)
 
 
 def gross_breaks(brutto: Column, netto: Column, vat: Column) -> Column:
-    return F.coalesce(parse_number(brutto) != expected_brutto(netto, vat), F.lit(True))
+    """True where brutto_value is not exactly the expected amount of cents."""
+    cents = F.when(is_number_text(brutto) & ~brutto.rlike(r"\.[0-9]{2}0*[1-9]"), F.trim(brutto).try_cast("decimal(38,2)"))
+    return F.coalesce(cents != expected_brutto(netto, vat), F.lit(True))
 
 
 def sales_line_checks(sales: DataFrame, books: DataFrame, batches: DataFrame,
