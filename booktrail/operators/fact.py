@@ -113,6 +113,29 @@ def apply_in_order(fact: DataFrame, kept_rows: DataFrame) -> DataFrame:
     return untouched.select(*FACT_COLUMNS).unionByName(latest.select("r.*"))
 
 
+def fold_loads(base: DataFrame, kept_rows: DataFrame) -> DataFrame:
+    """``base`` with the kept rows of some loads folded in, and the load each row comes from.
+
+    Adds applied_load_id and applied_at (that load's arrival), both NULL for rows
+    that no load brought. ``base`` may be the result of an earlier fold: a row
+    gives way only to one of a later load. So folding loads at once, in parts, in
+    any order or twice ends with the same table.
+    """
+    order = F.struct("applied_at", "applied_load_id")
+    for name, kind in (("applied_load_id", "bigint"), ("applied_at", "timestamp")):
+        base = base if name in base.columns else base.withColumn(name, F.lit(None).cast(kind))
+    rows = kept_rows.withColumnsRenamed({"load_id": "applied_load_id", "received_at": "applied_at"})
+    columns = [*FACT_COLUMNS, "applied_load_id", "applied_at"]
+    latest = rows.groupBy("sid_key").agg(F.max_by(F.struct(*columns), order).alias("r"))
+    newer = (base.filter(F.col("applied_at").isNotNull())
+             .select(rtrim_spaces("sales_id").alias("sid_key"), order.alias("held")))
+    latest = (latest.join(newer, "sid_key", "left")
+              .filter(F.col("held").isNull() | (F.struct("r.applied_at", "r.applied_load_id") > F.col("held"))))
+    keys = latest.select(F.col("sid_key").alias("replaced"))
+    kept = base.join(keys, rtrim_spaces(base["sales_id"]) == keys["replaced"], "left_anti")
+    return kept.select(*columns).unionByName(latest.select("r.*"))
+
+
 def change_summary(fact: DataFrame, kept_rows: DataFrame, quarantined: DataFrame,
                    batches: DataFrame) -> DataFrame:
     """Per sales load in arrival order: inserted, updated, unchanged and quarantined lines."""

@@ -161,7 +161,7 @@ def load_manifest_check(batches: DataFrame, books: DataFrame, sales: DataFrame,
 
 
 def _line_problems(parsed: DataFrame) -> DataFrame:
-    """First reason and column a delivered data line would fail its file's load."""
+    """Parsed data lines with the first reason and column for which their file's load would fail, NULL for good lines."""
     def first_failing(spec: StagingSpec, test) -> Column:
         expr = F.lit(None).cast("string")
         for i, c in reversed(list(enumerate(spec.columns))):
@@ -178,7 +178,7 @@ def _line_problems(parsed: DataFrame) -> DataFrame:
               .when(width_col.isNotNull(), "width")
               .when(required_col.isNotNull(), "required"))
     column = F.when(reason == "width", width_col).when(reason == "required", required_col)
-    return parsed.select("load_id", "line_no", "kind", reason.alias("reason"), column.alias("column"))
+    return parsed.select("load_id", "line_no", "kind", "fields", reason.alias("reason"), column.alias("column"))
 
 
 def reject_malformed_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
@@ -188,6 +188,21 @@ def reject_malformed_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
             .select("load_id", "line_no", "reason", "column"))
 
 
+def split_feed_lines(lines: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Data lines of delivered files as (books rows, sales rows, malformed lines with their reason).
+
+    Lines are judged one by one, so a malformed one leaves the rest of its file usable.
+    """
+    marked = _line_problems(parse_feed_lines(lines, batches))
+
+    def rows(spec: StagingSpec) -> DataFrame:
+        return marked.filter(F.col("reason").isNull() & (F.col("kind") == spec.kind)).select(
+            *[F.col("fields")[i].alias(c) for i, c in enumerate(spec.names)], *LINE)
+
+    malformed = marked.filter(F.col("reason").isNotNull()).select(*LINE, "kind", "reason", "column", "fields")
+    return rows(BOOKS), rows(SALES), malformed
+
+
 def ingest_feed_files(lines: DataFrame, batches: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """Staged rows of every accepted file of ``kind``, and the rejected files.
 

@@ -41,6 +41,12 @@ def book_sales_summary(spark, folder):
     return analytics.book_sales_summary(_t(spark, folder).sale_facts)
 
 
+def books_bought_together(spark, folder):
+    """Pairs of books that at least one percent of all clients bought both of."""
+    from booktrail.operators.pairs import books_bought_together as run
+    return run(_t(spark, folder).sale_facts)
+
+
 def client_running_totals(spark, folder):
     return analytics.client_running_totals(_t(spark, folder).sale_facts)
 
@@ -371,6 +377,26 @@ def process_loads_in_order(spark, folder):
     return fact.apply_in_order(t.sale_facts, kept)
 
 
+def load_delivered_files(spark, folder):
+    """The fact table after every delivered file was applied, malformed lines set aside one by one."""
+    from booktrail.operators.deliveries import load_delivered_files as run
+    t = _t(spark, folder)
+    return run(t.feed_lines, t.load_batches, t.book_feed, t.sale_facts)
+
+
+def fact_log_compaction(spark, folder):
+    """The fact table with all sales loads folded in, each row with the load it comes from."""
+    t, _, kept = _kept(spark, folder)
+    return fact.fold_loads(t.sale_facts, kept).drop("applied_at")
+
+
+def resolve_quarantine(spark, folder):
+    """Each quarantined sales line with the later load that settled it, if any."""
+    from booktrail.operators.resolution import resolve_quarantine as run
+    t, q, _ = _kept(spark, folder)
+    return run(q, t.book_feed, t.load_batches)
+
+
 def fact_change_summary(spark, folder):
     t, q, kept = _kept(spark, folder)
     return fact.change_summary(t.sale_facts, kept, q, t.load_batches)
