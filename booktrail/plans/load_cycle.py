@@ -20,6 +20,7 @@ from booktrail.operators import audit, fact, rules, xml_reports
 from booktrail.operators.catalogue import BOOK_KEY, book_lines
 from booktrail.schemas import ERROR_DETAIL_SCHEMA, ERROR_LOG_SCHEMA
 from booktrail.sources.files import replace_path, staging_path
+from booktrail.sources.versions import VersionedTable
 
 TABLE_LABEL = {"books": "book staging", "sales": "sale staging"}
 EMPTY_VALUE = {"books": "No rows in book staging", "sales": "No rows in sale staging"}
@@ -95,7 +96,7 @@ def run_sales_load(spark: SparkSession, sales: DataFrame, books: DataFrame, batc
     """Run the cycle for ``load_id`` writing under ``out_dir``; returns the new log entries.
 
     Written: ``error_log/headers`` and ``error_log/details`` (the reset log
-    with the new entries), ``fact`` (the new fact table, only when it types
+    with the new entries), ``fact`` (a new version of the fact table, only when it types
     and keys cleanly) and ``reports/<name>`` (ordered XML part files).
     """
     id_base = headers.select(F.coalesce(F.max("error_log_id"), F.lit(0))).first()[0]
@@ -128,12 +129,8 @@ def run_sales_load(spark: SparkSession, sales: DataFrame, books: DataFrame, batc
             raise ValidationFailed(f"load {load_id} failed: {[r.rule for r in ids.collect()]}")
 
     new_fact, _, problems = fact.upsert_batch(facts, checks)
-    fact_dir = os.path.join(out_dir, "fact")
     if problems.limit(1).count() == 0:
-        tmp = staging_path(fact_dir)
-        new_fact.write.parquet(tmp)
-        replace_path(spark, tmp, fact_dir)
-        published = spark.read.parquet(fact_dir)
+        published = VersionedTable(spark, os.path.join(out_dir, "fact")).publish(new_fact)
     else:
         if on_failure == "raise":
             raise PublishFailed(f"load {load_id} cannot be typed or keyed; fact table unchanged")

@@ -1,7 +1,8 @@
 """Publishing jobs: catalogue, price history, quarantine, reports, generated files, upserts.
 
-Every job writes to a fresh path and moves it into place only when complete,
-so readers see the old or the new table, never a partial one.
+Tables switch to a new version in one step, so that readers find the old or the
+new one at any moment. Documents and files are written to a fresh path and moved
+into place when complete.
 """
 
 from __future__ import annotations
@@ -16,16 +17,12 @@ from booktrail.operators import catalogue, fact, xml_reports
 from booktrail.plans.load_cycle import PublishFailed
 from booktrail.schemas import SALES
 from booktrail.sources.files import replace_path, staging_path, write_lines
+from booktrail.sources.versions import VersionedTable
 
 
-def publish(spark: SparkSession, df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet to a fresh path, then move it onto ``target``."""
-    tmp = staging_path(target)
-    w = df.write
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(tmp)
-    replace_path(spark, tmp, target)
+def publish(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    """Make ``df`` the new version of the table at ``target`` (see ``VersionedTable``) and return it."""
+    return VersionedTable(spark, target).publish(df)
 
 
 def publish_current_catalogue(spark: SparkSession, books: DataFrame, batches: DataFrame, target: str) -> None:
@@ -92,5 +89,4 @@ def upsert_and_publish(spark: SparkSession, facts: DataFrame, batch_checks: Data
     bad = problems.limit(20).collect()
     if bad:
         raise PublishFailed(f"cannot publish: {[(r.sales_id, r.problem) for r in bad]}")
-    publish(spark, new_fact, target)
-    return spark.read.parquet(target)
+    return publish(spark, new_fact, target)

@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from booktrail.operators import fact, rules
-from booktrail.plans.fact_log import FactLog
+from booktrail.plans.fact_log import FactLog, SnapshotDiffers
 from booktrail.plans.load_cycle import log_suite_failures, run_sales_load
 from booktrail.schemas import ERROR_LOG_SCHEMA
+from booktrail.sources.versions import VersionedTable
 from tests.fixtures import fact_table, tables
 
 BASE = [("10", "PL", "202401", dt.date(2024, 1, 31), "A & B", "1000000001", "0", "1", Decimal("20.00"),
@@ -41,6 +42,34 @@ def test_fact_log_resumes_after_a_stop(spark, scratch):
     assert again.quarantined().filter(F.col("load_id") == 4).count() == 10
 
 
+def test_compacted_log_knows_its_loads(spark, scratch):
+    books, sales, batches = tables(spark)
+    base_path = os.path.join(scratch, "base")
+    fact_table(spark, BASE).write.parquet(base_path)
+    log = FactLog.create(spark, os.path.join(scratch, "log"), base_path)
+    log.run_pending(sales, books, batches, stop_after=1)
+    before = sorted(map(tuple, log.current().collect()))
+    try:
+        log.compact(expected=spark.read.parquet(base_path))
+        raise AssertionError("expected SnapshotDiffers")
+    except SnapshotDiffers:
+        pass
+    assert log.folded_loads() == set() and sorted(map(tuple, log.current().collect())) == before
+    log.compact(expected=log.current(), remove_folded=True)
+    assert log.folded_loads() == {2} and log.deltas() is None
+    assert not os.path.exists(os.path.join(scratch, "log", "deltas", "seq=1"))
+    assert sorted(map(tuple, log.current().collect())) == before
+    # a folded load changes nothing when it comes again, new loads are applied as usual
+    assert not log.apply_load(2, sales, books, batches, again=True)
+    later = FactLog(spark, log.root)
+    assert later.run_pending(sales, books, batches) == [4, 5]
+    want = _expected(spark, books, sales, batches, spark.read.parquet(base_path))
+    assert sorted(map(tuple, later.current().collect())) == want
+    later.compact()
+    assert later.folded_loads() == {2, 4, 5} and sorted(map(tuple, later.current().collect())) == want
+    assert {r.sales_id: r.applied_load_id for r in later.snapshot().collect()}["99"] is None
+
+
 def test_load_cycle_logs_first_failures_and_publishes(spark, scratch):
     books, sales, batches = tables(spark)
     headers = spark.createDataFrame([(7, "old", dt.datetime(2024, 1, 1), "u", "h")], ERROR_LOG_SCHEMA)
@@ -48,7 +77,7 @@ def test_load_cycle_logs_first_failures_and_publishes(spark, scratch):
     entries = run_sales_load(spark, sales, books, batches, fact_table(spark, BASE), headers, 2, out,
                              user="tester", host="host-1")
     assert entries.count() == 0  # load 2 is clean
-    assert sorted(r.sales_id for r in spark.read.parquet(os.path.join(out, "fact")).collect()) == \
+    assert sorted(r.sales_id for r in VersionedTable(spark, os.path.join(out, "fact")).read().collect()) == \
         ["10", "11", "12", "9", "99"]
     assert spark.read.parquet(os.path.join(out, "error_log", "headers")).count() == 0
     parts = sorted(os.listdir(os.path.join(out, "reports", "by_country")))
@@ -179,13 +208,13 @@ def test_publish_keeps_old_table_when_a_book_repeats(spark, scratch):
     publish(spark, fact_table(spark, BASE), target)
     checks = rules.sales_line_checks(sales.filter(F.col("load_id") == 2), twice, batches)
     try:
-        upsert_and_publish(spark, spark.read.parquet(target), checks, target)
+        upsert_and_publish(spark, VersionedTable(spark, target).read(), checks, target)
         raise AssertionError("expected PublishFailed")
     except PublishFailed:
         pass
-    assert sorted(r.sales_id for r in spark.read.parquet(target).collect()) == ["10", "99"]
+    assert sorted(r.sales_id for r in VersionedTable(spark, target).read().collect()) == ["10", "99"]
     clean = rules.sales_line_checks(sales.filter(F.col("load_id") == 2), books, batches)
-    out = upsert_and_publish(spark, spark.read.parquet(target), clean, os.path.join(scratch, "fact2"))
+    out = upsert_and_publish(spark, VersionedTable(spark, target).read(), clean, os.path.join(scratch, "fact2"))
     assert sorted(r.sales_id for r in out.collect()) == ["10", "11", "12", "9", "99"]
 
 
@@ -194,10 +223,10 @@ def test_catalogue_and_quarantine_tables_are_published(spark, scratch):
 
     books, sales, batches = tables(spark)
     publish_current_catalogue(spark, books, batches, os.path.join(scratch, "catalogue"))
-    cat = {r.book_id: r.netto_value for r in spark.read.parquet(os.path.join(scratch, "catalogue")).collect()}
+    cat = {r.book_id: r.netto_value for r in VersionedTable(spark, os.path.join(scratch, "catalogue")).read().collect()}
     assert cat == {"0": "20.0", "1": "17.0", "2": "10.0"}
     q = rules.quarantine_reasons(rules.sales_line_checks(sales, books, batches))
     write_quarantine(spark, q, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine"))
-    assert spark.read.parquet(os.path.join(scratch, "clean")).count() == 6
-    bad = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert VersionedTable(spark, os.path.join(scratch, "clean")).read().count() == 6
+    bad = VersionedTable(spark, os.path.join(scratch, "quarantine")).read()
     assert bad.count() == 10 and "reasons" in bad.columns
