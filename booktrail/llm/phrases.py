@@ -1,14 +1,14 @@
 """Collocations: phrases of two or three words that occur more often than their parts suggest.
 
-Counting goes in two passes. The first counts hashes of all phrases in a table
-of fixed size, which tells phrases that are certainly rare from the others. The
-second counts the others exactly, each task in a trie of word ids: its
+Counting goes in two passes. The first counts hashes of all phrases and notes the
+frequent ones in a filter of fixed size, which tells phrases that are certainly
+rare from the others. The second counts the others exactly, each task in a trie of word ids: its
 containers are hash tables that hold phrases of neighbouring words and burst as
 they fill. A full trie is spilled, subtree by subtree, as a sorted run, and Spark
 merges the runs of all tasks by the phrases' first two words.
 
-The table of the first pass only saves work. On a corpus far beyond its size it
-lets more rare phrases through, and the result stays the same.
+The filter only saves work. On a corpus far beyond its size it lets more rare
+phrases through, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ TOP = 2_000
 INSIDE_PERCENT = 50
 UNKNOWN = "und"
 
-# The first pass counts in 2**SKETCH_BITS cells, in slices of 2**16.
-SKETCH_BITS = 26
+# The first pass counts hashes in 2**SLICE_BITS slices of 2**CELL_BITS cells each.
+SLICE_BITS = 12
+CELL_BITS = 24
+# Its filter has 2**FILTER_BITS bits for a slice, 32 MB in all, and sets two for a frequent cell.
+FILTER_BITS = 16
 # Phrases in a container of the trie before it bursts, and in a trie before it is spilled.
 CONTAINER = 1 << 14
 TRIE = 1 << 20
@@ -81,8 +84,18 @@ def _languages(column: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     return codes, languages, np.concatenate([*values, np.zeros(0, np.uint64)])[codes]
 
 
+def _cell(value: np.ndarray) -> np.ndarray:
+    return (value >> np.uint64(64 - SLICE_BITS - CELL_BITS)).astype(np.int64)
+
+
+def _filter_bits(cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of each cell within its slice's part of the filter."""
+    value = mix(cell.astype(np.uint64)).astype(np.int64)
+    return value & ((1 << FILTER_BITS) - 1), value >> 24 & ((1 << FILTER_BITS) - 1)
+
+
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(slice, cells, counts): a task's phrases of every length counted by cell, as bytes."""
+    """(slice, cells, counts): a task's phrases of every length counted by cell, three bytes for a cell and one for its count."""
     held: list[np.ndarray] = []
     counted: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -98,9 +111,9 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, n = cells[order], n[order].astype(np.int64)
         first = np.flatnonzero(np.append(True, np.diff(cells) > 0))
         cells, n = cells[first], np.minimum(np.add.reduceat(n, first), MIN_COUNT).astype(np.uint8)
-        slices, start = np.unique(cells >> 16, return_index=True)
+        slices, start = np.unique(cells >> CELL_BITS, return_index=True)
         ends = np.append(start[1:], len(cells))
-        low = cells.astype(np.uint16)
+        low = cells.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
         return pa.RecordBatch.from_arrays(
             [pa.array(slices.astype(np.int32)), *(pa.array([x[a:b].tobytes() for a, b in zip(start, ends, strict=True)], pa.binary()) for x in (low, n))],
             names=["slice", "cells", "counts"])
@@ -110,10 +123,10 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(0)):
             words = _Words(block, langs)
             every = np.arange(len(words.starts))
-            held += [(words.phrases(length, every)[1] >> np.uint64(64 - SKETCH_BITS)).astype(np.uint32) for length in range(1, LONGEST + 1)]
-            if sum(map(len, held)) > 1 << 22:
+            held += [_cell(words.phrases(length, every)[1]) for length in range(1, LONGEST + 1)]
+            if sum(map(len, held)) > 1 << 21:
                 fold()
-                if sum(len(c) for c, _ in counted) > 1 << 24:
+                if sum(len(c) for c, _ in counted) > 1 << 22:
                     yield rows()
     if held:
         fold()
@@ -122,20 +135,24 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(slice, bits): which cells of a slice were counted MIN_COUNT times or more; a slice's rows follow each other."""
-    now, total = None, np.zeros(1 << 16, np.uint8)
+    """(slice, bits): the filter of the cells that were counted MIN_COUNT times or more; a slice's rows follow each other."""
+    now, total = None, np.zeros(1 << CELL_BITS, np.uint8)
 
     def row() -> pa.RecordBatch:
-        bits = np.packbits(total >= MIN_COUNT).tobytes()
-        return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([bits], pa.binary())], names=["slice", "bits"])
+        own = np.zeros(1 << FILTER_BITS, bool)
+        for bit in _filter_bits(np.flatnonzero(total >= MIN_COUNT)):
+            own[bit] = True
+        total[:] = 0
+        return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([np.packbits(own).tobytes()], pa.binary())], names=["slice", "bits"])
 
     for batch in batches:
         for k, cells, counts in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
             if k != now:
                 if now is not None:
                     yield row()
-                now, total = k, np.zeros(1 << 16, np.uint8)
-            where = np.frombuffer(cells, np.uint16)
+                now = k
+            parts = np.frombuffer(cells, np.uint8).reshape(-1, 3).astype(np.int64)
+            where = parts[:, 0] | parts[:, 1] << 8 | parts[:, 2] << 16
             total[where] = np.minimum(total[where] + np.frombuffer(counts, np.uint8), MIN_COUNT)
     if now is not None:
         yield row()
@@ -217,8 +234,12 @@ class _Counting:
         self.total: Counter = Counter()
 
     def _passes(self, value: np.ndarray) -> np.ndarray:
-        cell = (value >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-        return (self.frequent[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+        cell = _cell(value)
+        slices, out = cell >> CELL_BITS << FILTER_BITS, np.ones(len(cell), bool)
+        for bit in _filter_bits(cell & ((1 << CELL_BITS) - 1)):
+            at = slices | bit
+            out &= (self.frequent[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+        return out
 
     def add(self, block: Block, codes: np.ndarray, names: list[str], langs: np.ndarray) -> None:
         words = _Words(block, langs)
@@ -273,7 +294,7 @@ def count_phrases(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     cells = texts.mapInArrow(_cells, "slice int, cells binary, counts binary")
     found = cells.repartition("slice").sortWithinPartitions("slice").mapInArrow(_frequent_cells, "slice int, bits binary").collect()
-    frequent = np.zeros((1 << SKETCH_BITS - 16, 1 << 13), np.uint8)
+    frequent = np.zeros((1 << SLICE_BITS, 1 << FILTER_BITS - 3), np.uint8)
     for r in found:
         frequent[r.slice] = np.frombuffer(r.bits, np.uint8)
     shared = spark.sparkContext.broadcast(frequent.reshape(-1))
