@@ -98,5 +98,5 @@ def toxic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how likely it is toxic, and whether its label was held out from learning."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labelled = docs.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    return toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled)).select("doc_id", "held_out", "score", "predicted", "evidence")
+    index = toxicity.learn_toxicity(docs.where("not held_out"), _table(spark, folder, "labels"))
+    return toxicity.score_toxicity(docs, index).select("doc_id", "held_out", "score", "predicted", "evidence")

@@ -138,28 +138,28 @@ class ExampleIndex:
         return self.blank if share is None else float(np.interp(share, self.shares, self.chances))
 
 
-def learn_toxicity(labelled: DataFrame) -> ExampleIndex:
-    """An index from rows of (doc_id, text, toxic) with toxic 0 or 1; others are left out.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
+    """An index from documents (doc_id, text) and labels (doc_id, toxic) with toxic 0 or 1; others are left out.
 
     A text that occurs more than once is one example, that of its smallest doc_id.
+    Only ids and hashes are joined with the labels; texts are read for the
+    chosen examples, whose number is bounded.
     """
-    spark = labelled.sparkSession
-    known = labelled.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                                                     F.col("toxic").cast("int"))
-    chosen = (known.groupBy(F.xxhash64("text").alias("hash")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "toxic")).alias("one"))
-              .orderBy("hash").limit(EXAMPLES))
-    key = F.xxhash64("text").alias("hash")
-    texts = known.select("doc_id", "text", "toxic", key).join(F.broadcast(chosen.select("hash", "one.doc_id", "one.toxic")
-              .withColumnsRenamed({"doc_id": "own", "toxic": "label"})), "hash").where(F.col("doc_id").eqNullSafe(F.col("own")))
+    spark = docs.sparkSession
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    known = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int").alias("toxic"))
+    chosen = (docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("hash")).join(known, "doc_id")
+              .groupBy("hash").agg(F.min(F.struct("doc_id", "toxic")).alias("one")).orderBy("hash").limit(EXAMPLES).select("hash", "one.*"))
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text")).join(F.broadcast(chosen), "doc_id").where(F.xxhash64("text") == F.col("hash"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [stem_counts(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("hash"), batch.column("doc_id"), batch.column("label"), pa.array([list(c) for c in counts], pa.list_(pa.string())),
+                [batch.column("hash"), batch.column("doc_id"), batch.column("toxic"), pa.array([list(c) for c in counts], pa.list_(pa.string())),
                  pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], names=["hash", "doc_id", "toxic", "stems", "counts"])
 
-    examples = (texts.select("hash", "doc_id", "label", "text").mapInArrow(count, "hash long, doc_id long, toxic int, stems array<string>, counts array<int>")
+    examples = (texts.select("hash", "doc_id", "toxic", "text").mapInArrow(count, "hash long, doc_id long, toxic int, stems array<string>, counts array<int>")
                 .dropDuplicates(["hash"]).persist())
     total = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     usual = F.col("n") * (total.toxic + 0.5) / (total.n + 1)

@@ -121,7 +121,7 @@ def test_toxic_texts_are_told_apart(spark):
     rows = remarks(1200, 1)
     odd = [(5000, None, 0), (None, "plain", 1), (5001, "", None), (0, rows[0][1], 1)]
     labelled = spark.createDataFrame(rows[:800] + odd, "doc_id long, text string, toxic int")
-    index = toxicity.learn_toxicity(labelled)
+    index = toxicity.learn_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     docs = spark.createDataFrame([(*r, "x") for r in rows[800:]] + [(6000, None, 0, "x"), (6001, "word " * 50_000, 0, "x"), (6002, "", 0, None)],
                                  "doc_id long, text string, toxic int, score string")
     got = toxicity.score_toxicity(docs, index).collect()
@@ -150,6 +150,6 @@ def test_search_finds_exactly_the_nearest():
 def test_nothing_learned_gives_every_text_one_score(spark):
     labelled = spark.createDataFrame([], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "zounds"), (2, None)], "doc_id long, text string")
-    index = toxicity.learn_toxicity(labelled)
+    index = toxicity.learn_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     assert {(r.score, r.predicted, len(r.evidence)) for r in toxicity.score_toxicity(docs, index).collect()} == {(0.5, 1, 0)}
     assert toxicity.score_toxicity(docs.limit(0), index).collect() == []
