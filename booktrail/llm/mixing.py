@@ -6,8 +6,9 @@ documents and gives every document a probability for each domain. Then each
 document gets a rate, the expected number of times it is used, such that the
 expected tokens of each domain meet a target share.
 
-Everything is built-in Spark functions. Tables sent to every task are the
-classifier's FEATURES rows; the driver sees one row of sums per step.
+Everything is built-in Spark functions. A document is scored within its row:
+each feature has a slot by its hash in an array of weights, which every task gets.
+The driver sees these weights and one row of sums per step.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from booktrail.session import checkpoint_dir
+from booktrail.session import checkpoint_dir, scratch_path
 
 # Shares of the expected tokens.
 TARGETS = {"clean": 0.94, "toxic": 0.03, "junk": 0.03}
@@ -25,10 +26,9 @@ TARGETS = {"clean": 0.94, "toxic": 0.03, "junk": 0.03}
 LABELLED = 50_000
 FEATURES = 2_000
 MIN_DOCUMENTS = 5
+SLOTS = 1 << 16
 STEPS = 60
 TOLERANCE = 1e-4
-# A feature that every document has once.
-EVERY = "="
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -36,76 +36,91 @@ def domain_of(quality: Column, toxic: Column) -> Column:
     return F.when(toxic == 1, "toxic").when(quality == 0, "junk").when((quality == 1) & (toxic == 0), "clean")
 
 
-def _with_features(documents: DataFrame) -> DataFrame:
-    """Adds n_tokens (runs of letters) and features.
+def _tokens(text: Column) -> Column:
+    """A text's runs of letters in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), "")
+
+
+def _slots(text: Column, words: Column) -> Column:
+    """The slots of a text's features.
 
     Features are the text's distinct words, and how many symbols, capitals and
     different words it has, in steps of a twentieth.
     """
-    size = F.greatest(F.length("text"), F.lit(1))
+    size = F.greatest(F.length(text), F.lit(1))
+    distinct = F.array_distinct(words)
 
     def step(name: str, share: Column) -> Column:
         return F.concat(F.lit(name), F.least(F.floor(share * 20), F.lit(10)).cast("string"))
 
-    return (documents.withColumn("words", F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), ""))
-            .withColumn("n_tokens", F.size("words")).withColumn("distinct", F.array_distinct("words"))
-            .withColumn("features", F.concat("distinct", F.array(
-                step("symbols=", F.regexp_count("text", F.lit("[#*$%&|<>]")) / size),
-                step("capitals=", F.regexp_count("text", F.lit("[A-Z]")) / size),
-                step("variety=", F.size("distinct") / F.greatest("n_tokens", F.lit(1))),
-                F.lit(EVERY))))
-            .drop("text", "words", "distinct"))
+    features = F.concat(distinct, F.array(
+        step("symbols=", F.regexp_count(text, F.lit("[#*$%&|<>]")) / size),
+        step("capitals=", F.regexp_count(text, F.lit("[A-Z]")) / size),
+        step("variety=", F.size(distinct) / F.greatest(F.size(words), F.lit(1)))))
+    return F.transform(features, lambda f: F.pmod(F.xxhash64(f), F.lit(SLOTS)).cast("int"))
 
 
-def _classifier(documents: DataFrame, labels: DataFrame, domains: list[str]) -> tuple[DataFrame, list[float]]:
-    """Features with their log-likelihood in each domain, and each domain's log prior."""
-    known = (labels.select("doc_id", domain_of(F.col("quality"), F.col("toxic")).alias("domain"))
+def _classifier(docs: DataFrame, labels: DataFrame, domains: list[str]) -> tuple[list[Column], list[float]]:
+    """For each domain, an array of SLOTS weights and its log prior."""
+    known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), domain_of(F.col("quality"), F.col("toxic")).alias("domain"))
              .where(F.col("domain").isin(domains)).dropDuplicates(["doc_id"])
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
-    sample = _with_features(documents.select("doc_id", "text").join(known, "doc_id")).select("domain", "features")
+    text = _text(F.col("text"))
+    sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).join(F.broadcast(known), "doc_id").select(
+        "domain", F.array_distinct(_slots(F.col("text"), _tokens(F.col("text")))).alias("slots")).checkpoint()
     counts = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     total = sum(counts.values())
     own = [counts.get(d, 0) for d in domains]
-    hits = sample.select("domain", F.explode_outer("features").alias("feature")).groupBy("feature").agg(
+    hits = sample.select("domain", F.explode("slots").alias("slot")).groupBy("slot").agg(
         F.count("*").alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)))
     expected = [F.col("n") * ((c + 1) / (total + len(domains))) for c in own]
     telling = sum((F.pow(F.col(f"n{k}") - e, 2) / e for k, e in enumerate(expected)), F.lit(0.0))
-    chosen = (hits.where((F.col("n") >= MIN_DOCUMENTS) & (F.col("feature") != EVERY))
-              .orderBy(telling.desc(), "feature").limit(FEATURES).checkpoint())
+    chosen = hits.where(F.col("n") >= MIN_DOCUMENTS).orderBy(telling.desc(), "slot").limit(FEATURES).checkpoint()
     seen = chosen.agg(*(F.sum(f"n{k}") for k in range(len(domains)))).first()
-    table = chosen.select("feature", *(F.log((F.col(f"n{k}") + 0.1) / ((n or 0) + 0.1 * FEATURES)).alias(f"w{k}")
-                                       for k, n in enumerate(seen)))
-    return table, [math.log((c + 1) / (total + len(domains))) for c in own]
-
-
-def domain_probabilities(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
-    """One row for each distinct doc_id and text: _row, n_tokens, p0, p1, ... in the order of `domains`."""
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
-    documents = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                            row.alias("_row"))
-    table, prior = _classifier(documents, labels, domains)
-    # This keeps documents of which no other feature is known, and counts repeated rows.
-    table = table.union(table.sparkSession.range(1).select(F.lit(EVERY).alias("feature"), *(F.lit(0.0) for _ in domains)))
-    scored = (_with_features(documents.drop("doc_id")).select("_row", "n_tokens", F.explode_outer("features").alias("feature"))
-              .join(F.broadcast(table), "feature").groupBy("_row", "n_tokens")
-              .agg(*(F.sum(f"w{k}").alias(f"w{k}") for k in range(len(domains))),
-                   F.count_if(F.col("feature") == EVERY).alias("copies")))
-    scores = [F.col(f"w{k}") / F.col("copies") + p for k, p in enumerate(prior)]
-    most = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    weights = [F.exp(s - most) for s in scores]
-    return scored.select("_row", "n_tokens", "copies", *((w / sum(weights[1:], weights[0])).alias(f"p{k}") for k, w in enumerate(weights)))
-
-
-def fit_rates(scored: DataFrame, targets: list[float]) -> Column:
-    """The rate of each row of `scored` as an expression over its columns p0, p1, ...
+    weights = [F.log((F.col(f"n{k}") + 0.1) / ((n or 0) + 0.1 * FEATURES)) for k, n in enumerate(seen)]
+    rows = chosen.select("slot", *(w.alias(f"w{k}") for k, w in enumerate(weights))).collect()
+    arrays = []
+    for k in range(len(domains)):
+        values = ["0"] * SLOTS
+        for r in rows:
+            values[r.slot] = repr(r[f"w{k}"])
+        arrays.append(F.split(F.lit(",".join(values)), ",").cast("array<double>"))  # Spark folds this into a constant
+    return arrays, [math.log((c + 1) / (total + len(domains))) for c in own]
+
+
+def _text(text: Column) -> Column:
+    return F.coalesce(text.cast("string"), F.lit(""))
+
+
+def with_probabilities(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
+    """`docs` with n_tokens and p_<domain> for each domain."""
+    tables, prior = _classifier(docs, labels, domains)
+    new = [f"p_{d}" for d in domains]
+    kept = docs.drop("n_tokens", *new)
+    text = _text(F.col("text"))
+    # arrays named once, so that a text is split once
+    work = kept.select(F.struct(*kept.columns).alias("row"), text.alias("text"), _tokens(text).alias("words"))
+    work = work.select("row", F.size("words").alias("n_tokens"), _slots(F.col("text"), F.col("words")).alias("slots"))
+
+    def score(start: float, weights: Column) -> Column:
+        return F.aggregate("slots", F.lit(start), lambda total, slot: total + F.get(weights, slot))
+
+    scores = [score(p, weights) for p, weights in zip(prior, tables, strict=True)]
+    work = work.select("row", "n_tokens", F.array(*scores).alias("scores"))
+    weights = F.transform("scores", lambda s: F.exp(s - F.array_max("scores")))
+    work = work.select("row", "n_tokens", weights.alias("weights")).withColumn("total", F.aggregate("weights", F.lit(0.0), lambda a, b: a + b))
+    return work.select("row.*", "n_tokens", *((F.col("weights")[k] / F.col("total")).alias(p) for k, p in enumerate(new)))
+
+
+def fit_rates(scored: DataFrame, targets: dict[str, float]) -> Column:
+    """The rate of each row of `scored` as an expression over its columns p_<domain>.
 
     Minimizes the squared distance of the expected domain totals from the
     targets over rates that are not negative, starting from a rate of 1. Each
     step moves along the gradient, scaled by the domain's size, and the sum of
     the steps is projected onto rates of 0 or more.
     """
-    p = [F.col(f"p{k}") for k in range(len(targets))]
-    n = F.col("n_tokens") * F.col("copies")
+    p, n, targets = [F.col(f"p_{d}") for d in targets], F.col("n_tokens"), list(targets.values())
     moved = [0.0] * len(targets)
     size: list[float] = []
 
@@ -132,17 +147,15 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: dict[str, float] |
     `rate` is how often to use the document in expectation: 0 drops it, 2.5
     repeats it two or three times. The rates keep the number of tokens and bring
     each domain to its target share. Every row comes back; a null or empty text
-    has no tokens and gets the rate of its probabilities. Rows with equal doc_id
-    and text get equal results. Columns of `docs` with these names are replaced.
+    has no tokens and gets the rate of its probabilities. Equal texts get equal
+    results. Columns of `docs` with these names are replaced.
     Labels count where both are set; of repeated labels one counts. A domain
     without expected tokens leaves its share to the others.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
     targets = targets or TARGETS
-    domains = list(targets)
-    scored = domain_probabilities(docs, labels, domains).checkpoint()
-    new = ["n_tokens", *(f"p_{d}" for d in domains), "rate"]
-    result = scored.select("_row", "n_tokens", *(F.col(f"p{k}").alias(f"p_{d}") for k, d in enumerate(domains)),
-                           fit_rates(scored, [targets[d] for d in domains]).alias("rate"))
-    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
-    return docs.drop(*new).withColumn("_row", row).join(result, "_row").drop("_row")
+    path = scratch_path(spark, "domains")
+    with_probabilities(docs.drop("rate"), labels, list(targets)).write.parquet(path)
+    scored = spark.read.parquet(path)
+    return scored.withColumn("rate", fit_rates(scored, targets))
