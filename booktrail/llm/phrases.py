@@ -136,13 +136,15 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _frequent_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(slice, bits): the filter of the cells that were counted MIN_COUNT times or more; a slice's rows follow each other."""
-    now, total = None, np.zeros(1 << CELL_BITS, np.uint8)
+    now, total, touched = None, np.zeros(1 << CELL_BITS, np.uint8), []
 
     def row() -> pa.RecordBatch:
         own = np.zeros(1 << FILTER_BITS, bool)
-        for bit in _filter_bits(np.flatnonzero(total >= MIN_COUNT)):
+        cells = np.concatenate(touched)
+        for bit in _filter_bits(cells[total[cells] >= MIN_COUNT]):
             own[bit] = True
-        total[:] = 0
+        total[cells] = 0
+        touched.clear()
         return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([np.packbits(own).tobytes()], pa.binary())], names=["slice", "bits"])
 
     for batch in batches:
@@ -153,6 +155,7 @@ def _frequent_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 now = k
             parts = np.frombuffer(cells, np.uint8).reshape(-1, 3).astype(np.int64)
             where = parts[:, 0] | parts[:, 1] << 8 | parts[:, 2] << 16
+            touched.append(where[total[where] == 0])
             total[where] = np.minimum(total[where] + np.frombuffer(counts, np.uint8), MIN_COUNT)
     if now is not None:
         yield row()
