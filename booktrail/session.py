@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 
 from pyspark.sql import SparkSession
@@ -48,3 +49,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under the checkpoint folder for a job's intermediate table."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished steps of a job still hold on the executors.
+
+    Spark deletes shuffle files once nothing refers to them any more, which its
+    driver notices only when it collects garbage.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.java.lang.System.gc()
