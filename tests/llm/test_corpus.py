@@ -115,9 +115,11 @@ def test_lines_compares_all_of_a_band(spark):
     assert [r.doc_id for r in got] == [0]
 
 
-def test_long_bands_meet_in_parts():
+def test_long_groups_meet_in_parts():
     n = 3 * lines.TILE
-    batches = [pa.RecordBatch.from_pydict({"band": [7] * n, "line": list(range(n))}), pa.RecordBatch.from_pydict({"band": [7, 8, 9, 9], "line": [n, 1, 4, 5]})]
+    component = [0] * (2 * lines.TILE) + list(range(1, lines.TILE + 1))
+    batches = [pa.RecordBatch.from_pydict({"group": [7] * n, "component": component, "line": list(range(n))}),
+               pa.RecordBatch.from_pydict({"group": [7, 9, 9], "component": [n, 4, 5], "line": [n, 4, 5]})]
     tiles = {}
     for batch in lines._tiles(iter(batches)):
         for tile, line in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -126,7 +128,27 @@ def test_long_bands_meet_in_parts():
     met = np.zeros((n + 1, n + 1), dtype=bool)
     for members in tiles.values():
         met[np.ix_(members, members)] = True
-    assert met.all() and [4, 5] in tiles.values() and [1] not in tiles.values()
+    component = np.array([*component, n])
+    assert met[component[:, None] != component].all() and [4, 5] in tiles.values()
+    assert not met[:lines.TILE // 2, lines.TILE:3 * lines.TILE // 2].any()
+
+
+def test_lines_match_all_pairs(spark):
+    rng = random.Random(3)
+    texts = []
+    for k in range(300):  # chains of changed copies, so that many links do not touch a group's leader
+        old = texts[rng.randrange(len(texts))] if texts and k % 10 else prose(14, 500 + k)
+        at = rng.randrange(len(old) - 6)
+        texts.append(old[:at] + "".join(rng.choices("xyz", k=3)) + old[at + 3:])
+    sets = [{t[i:i + lines.SHINGLE] for i in range(len(t) - lines.SHINGLE + 1)} for t in texts]
+    up = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= lines.PERCENT * len(sets[i] | sets[j]) and up[i] != up[j]:
+                low, high = sorted((up[i], up[j]))
+                up = [low if x == high else x for x in up]
+    got = lines.dedupe_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("n_removed = 0").collect()
+    assert {r.doc_id for r in got} == set(up)
 
 
 def test_benchmark(spark, docs, empty):
