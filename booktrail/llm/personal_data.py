@@ -12,6 +12,7 @@ patterns missed, such as numbers in a local notation.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,13 +24,14 @@ from booktrail.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Where no address begins, none begins further on in the same run of characters, so the run is passed over at once.
+EMAIL_OR_RUN = re.compile(rf"(?P<email>{EMAIL.pattern})|[A-Za-z0-9._%+-]+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 IP6 = re.compile(r"[0-9A-Fa-f]*(:[0-9A-Fa-f]*){2,7}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What may be an identifier: words with a digit or @, and the numbers that follow each other.
-VALUE = re.compile(r"[^\s]*[0-9@][^\s]*(?: [(]?[0-9][0-9().-]*)*")
+VALUE = re.compile(r"(?<!\S)[^\s]*[0-9@][^\s]*(?: [(]?[0-9][0-9().-]*)*")
 WORD = re.compile(r"[^\W\d_]+")
 
 ROUNDS = 3
@@ -51,15 +53,17 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def fixed_spans(text: str) -> list[Span]:
     """What the fixed patterns find: (kind, start, end), by kind, then start."""
     out: list[Span] = []
     if "@" in text:
-        # a match lies within one run of the characters it may have
-        for run in EMAIL_RUN.finditer(text):
-            if "@" in run[0]:
-                out += [("email", run.start() + m.start(), run.start() + m.end()) for m in EMAIL.finditer(run[0])]
-    out += [("ip", *m.span()) for m in IP.finditer(text) if all(int(x[-4:]) <= 255 and int(x) <= 255 for x in m[0].split("."))]
+        out += [("email", *m.span()) for m in EMAIL_OR_RUN.finditer(text) if m["email"]]
+    out += [("ip", *m.span()) for m in IP.finditer(text) if all(_at_most_255(x) for x in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13:
             digits = m[0].replace(" ", "").replace("-", "")
@@ -89,11 +93,21 @@ def possible_kinds(value: str) -> list[str]:
     return [kind for kind, least, most in (("card", 13, 19), ("phone", 6, 15)) if least <= digits <= most]
 
 
-def _context(text: str, start: int) -> str:
-    """The last word before a position on the same line, in lower case."""
-    before = text[max(0, start - 60):start].rpartition("\n")[2]
-    words = WORD.findall(before)
-    return words[-1].lower() if words else ""
+class _Words:
+    """Finds the last word before a position on the same line, in lower case."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.words = [m.span() for m in WORD.finditer(text)]
+        self.starts = [a for a, _ in self.words]
+        self.breaks = [m.start() for m in re.finditer("\n", text)]
+
+    def before(self, start: int) -> str:
+        k, line = bisect_left(self.starts, start), bisect_left(self.breaks, start)
+        if not k or (line and self.breaks[line - 1] > self.starts[k - 1]):
+            return ""
+        first, end = self.words[k - 1]
+        return self.text[first:min(end, start)].lower()
 
 
 def instances(text: str) -> Iterator[tuple[str, str, int, int, str | None, float]]:
@@ -108,19 +122,36 @@ def instances(text: str) -> Iterator[tuple[str, str, int, int, str | None, float
         yield *x, 1 / max(uses.get(x[0], 1), 1)
 
 
+def _joined(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the runs that the spans cover."""
+    starts, ends = [], []
+    for _, a, b in sorted(spans, key=lambda s: s[1:]):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
+def _overlaps(runs: tuple[list[int], list[int]], start: int, end: int) -> bool:
+    k = bisect_left(runs[0], end)
+    return k > 0 and runs[1][k - 1] > start
+
+
 def _plain_instances(text: str) -> Iterator[tuple[str, str, int, int, str | None]]:
-    known = fixed_spans(text)
+    known, words = fixed_spans(text), _Words(text)
     for kind, start, end in known:
-        if word := _context(text, start):
+        if word := words.before(start):
             yield word, text[start:end], start, end, kind
-    taken = sorted((a, b) for _, a, b in known)
+    taken = _joined(known)
     for m in VALUE.finditer(text):
         value = m[0].strip(".,;:!?\"'()[]{}<>|*#$%&")
         if sum(c.isdigit() for c in value) < 6 and "@" not in value:
             continue
         start = m.start() + m[0].index(value)
         end = start + len(value)
-        if not any(a < end and start < b for a, b in taken) and (word := _context(text, start)):
+        if not _overlaps(taken, start, end) and (word := words.before(start)):
             yield word, value, start, end, None
 
 

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -191,6 +193,25 @@ def test_personal_data(spark):
     assert (got[8].fixed, got[8].n_ip, got[9].fixed) == (["email:5:20"], 0, [])
 
 
+def test_fixed_patterns_match_a_plain_search():
+    # made-up texts of the characters that matter to the patterns
+    rng = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(rng.choices(["a", "@", ".", "b.c", "_", "1", "255", "256", "0", "1.2.3.4", " ", "-", "é", "\n"], k=12))
+        want = [("email", *m.span()) for m in personal_data.EMAIL.finditer(text)]
+        want += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(x) <= 255 for x in m[0].split("."))]
+        assert [s for s in personal_data.fixed_spans(text) if s[0] in ("email", "ip")] == want
+
+
+@pytest.mark.parametrize("text", ["1" * 10**6, "1.2.3." + "9" * 5000 + "0001", "字" * 10**6, "a" * 10**6 + "@", "." * 10**6 + "@", "tel 555-0123 " * 50_000,
+                                  "+1 555 010 1234, 10.0.0.1; " * 30_000, "7 " * 500_000], ids=range(8))
+def test_long_texts_take_seconds(text):
+    # made-up texts, each of which is slow to search if every character may begin a match
+    start = time.monotonic()
+    list(personal_data.instances(text))
+    assert time.monotonic() - start < 20
+
+
 def test_personal_data_in_new_notations(spark):
     # made-up numbers: most after "phone" are international, all after "tel" are local
     numbers = [f"phone +1 (555) 010-{i:04d}" for i in range(20)] + [f"phone 555-01{i}" for i in range(10, 15)] + [f"tel 555-01{i}" for i in range(10, 16)]
