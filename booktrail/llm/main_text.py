@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
 APART = frozenset("head title script style noscript template nav header footer aside form button select option textarea "
-                  "iframe object svg canvas dialog menu figure audio video".split()) - {"figure"}
+                  "iframe object svg canvas dialog menu audio video".split())
 # Words in a class, id or role that say the same, unless the element holds the content.
 APART_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|side|footer|header|masthead|"
@@ -48,49 +49,79 @@ CLOSES = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th
 WHOLE = frozenset(("html", "body", "main", "article"))
 _WHITE = re.compile(r"\s+")
 
-Line = tuple[str, int, tuple[tuple[int, str], ...], tuple[int, ...]]
 
+class _Open(NamedTuple):
+    """An element that is open, and what holds for the text in it."""
 
-class _Lines(HTMLParser):
-    """Cuts a page into lines: text, number of tags, the possible regions around it, and the elements around it that a name sets apart."""
+    name: str
+    number: int
+    apart: bool = False
+    named: int = 0  # the innermost element around it that a name sets apart
+    in_article: bool = False
+    block: int = 0  # where the innermost element that is not inline stands among the open ones
+
+
+class _Page(HTMLParser):
+    """Cuts a page into lines, and notes for each which element it lies in.
+
+    Elements are numbered as they begin, so that those inside element n are n to
+    last[n]. Element 0 is the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # element, its number, whether it is set apart, and by which names
-        self.lines: list[Line] = []
+        self.open = [_Open("", 0)]
+        self.count: Counter[str] = Counter()
+        self.names, self.last = [""], [0]
+        self.outer: dict[int, int] = {0: 0}  # of each element that a name sets apart, the next such one around it
+        self.region_named: dict[int, int] = {}
+        self.texts: list[str] = []
+        self.line_tags: list[int] = []
+        self.line_at: list[int] = []
+        self.line_named: list[int] = []
         self.parts: list[str] = []
-        self.named: tuple[int, ...] = ()  # of the text in parts
-        self.tags = self.number = 0
+        self.named = self.tags = 0  # of the text in parts
 
     def end_line(self) -> None:
         text = _WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.tags, tuple((n, name) for name, n, *_ in self.open if name in REGIONS), self.named))
+            self.texts.append(text)
+            self.line_tags.append(self.tags)
+            self.line_at.append(self.open[-1].number)
+            self.line_named.append(self.named)
         self.parts.clear()
         self.tags = 0
 
+    def end_elements(self, k: int) -> None:
+        for x in self.open[k:]:
+            self.last[x.number] = len(self.names) - 1
+            self.count[x.name] -= 1
+        del self.open[k:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
         if tag in EMPTY:
             return
-        if tag in CLOSES:
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in CLOSES[tag]:
-                    del self.open[k:]
-                    break
-                if self.open[k][0] not in INLINE:
-                    break
-        apart, named = self.open[-1][2:] if self.open else (False, ())
-        in_article = any(name == "article" for name, *_ in self.open)
-        self.number += 1
-        if not (tag == "header" and in_article):  # an article's own heading
+        block = self.open[-1].block
+        if self.open[block].name in CLOSES.get(tag, ()):
+            self.end_elements(block)
+        around, number = self.open[-1], len(self.names)
+        apart, named = around.apart, around.named
+        if not (tag == "header" and around.in_article):  # an article's own heading
             apart = apart or tag in APART or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs if tag not in WHOLE)
             words = {w.strip(" \t\r\n_-").lower() for k, v in attrs if tag not in WHOLE and k in ("class", "id", "role") and v for w in APART_NAMES.findall(v)}
-            if words - HEADINGS if in_article else words:
-                apart, named = apart or tag in INLINE, (*named, self.number)
-        self.open.append((tag, self.number, apart, named))
+            if words - HEADINGS if around.in_article else words:
+                self.outer[number] = named
+                apart, named = apart or tag in INLINE, number
+        if tag in ("article", "main"):
+            self.region_named[number] = named
+        self.names.append(tag)
+        self.last.append(number)
+        self.count[tag] += 1
+        self.open.append(_Open(tag, number, apart, named, around.in_article or tag == "article",
+                               around.block if tag in INLINE else len(self.open)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -101,50 +132,59 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                break
+        if self.count[tag]:
+            self.end_elements(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k].name == tag))
 
     def handle_data(self, data: str) -> None:
-        _, _, apart, named = self.open[-1] if self.open else ("", 0, False, ())
-        if apart:
+        if self.open[-1].apart:
             return
-        if named != self.named:
+        if self.open[-1].named != self.named:
             self.end_line()
-            self.named = named
+            self.named = self.open[-1].named
         self.parts.append(data)
 
+    def finish(self) -> None:
+        self.close()
+        self.end_line()
+        self.end_elements(0)
+
+    def held(self, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """For each element, the sum of the sizes of what lies in it."""
+        run = np.append(0, np.cumsum(np.bincount(at, sizes, len(self.names))))
+        return run[np.array(self.last) + 1] - run[:-1]
+
 
-def _content_names(lines: list[Line]) -> set[int]:
-    """Of the elements that a name sets apart, those that hold the content after all.
+def _content_lines(page: _Page, sizes: np.ndarray, tags: np.ndarray, at: np.ndarray, named: np.ndarray) -> np.ndarray:
+    """Which lines remain without the elements that a name sets apart.
 
-    These are the ones around the page's chief article (or main element): the
-    one inside the fewest such elements, then the longest. Within it, or on a
-    page without one, they are those with as much of the dense text as a region.
+    Such an element stays if it holds the content after all: if it is around the
+    page's chief article (or main element), the one inside the fewest such
+    elements, then the longest; or if it has, within that one or on a page
+    without one, as much of the dense text as a region.
     """
-    sizes: dict[tuple[int, str], int] = {}
-    outside: dict[tuple[int, str], tuple[int, ...]] = {}
-    for text, _, around, named in lines:
-        for region in around:
-            if region[1] in ("article", "main"):
-                sizes[region] = sizes.get(region, 0) + len(text)
-                outside[region] = tuple(n for n in named if n < region[0])
-    found: set[int] = set()
-    chief = min(sizes, key=lambda r: (r[1] != "article", len(outside[r]), -sizes[r]), default=None)
-    if chief:
-        found.update(outside[chief])
-        lines = [line for line in lines if chief in line[2]]
-    dense = dense_lines([len(line[0]) for line in lines], [line[1] for line in lines])
-    held = Counter()
-    for (text, _, _, named), taken in zip(lines, dense, strict=True):
-        held.update(dict.fromkeys((0, *named) if taken else (), len(text)))
-    return found | {n for n, size in held.items() if size >= REGIONS["div"] * held[0]}
-
-
-def dense_lines(texts: list[int], tags: list[int]) -> np.ndarray:
+    level, content = {0: 0}, {0}
+    for n, outer in page.outer.items():  # outer ones come first
+        level[n] = level[outer] + (n > 0)
+    all_text = page.held(sizes, at)
+    chief = min((r for r in page.region_named if all_text[r]), default=0,
+                key=lambda r: (page.names[r] != "article", level[page.region_named[r]], -all_text[r]))
+    n = page.region_named.get(chief, 0)
+    while n:
+        content.add(n)
+        n = page.outer[n]
+    inside = (at >= chief) & (at <= page.last[chief])
+    dense = dense_lines(sizes[inside], tags[inside])
+    held = page.held(sizes[inside][dense], named[inside][dense])
+    kept = {0}
+    for n, outer in page.outer.items():
+        if outer in kept and (n in content or held[n] >= REGIONS["div"] * held[0]):
+            kept.add(n)
+    return np.isin(named, list(kept))
+
+
+def dense_lines(texts: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """Which lines lie in dense surroundings, from each line's length and number of tags."""
-    density = np.array(texts) / np.maximum(np.array(tags), 1)
+    density = texts / np.maximum(tags, 1)
     reach = int(3 * SIGMA)
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
     padded = np.convolve(density, weights, mode="full")[reach:reach + len(density)]
@@ -162,30 +202,30 @@ def dense_lines(texts: list[int], tags: list[int]) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """The main text of a page; blocks are joined by one space."""
-    page = _Lines()
+    page = _Page()
     page.feed(html)
-    page.close()
-    page.end_line()
-    lines = page.lines
-    if any(named for *_, named in lines):
-        content = _content_names(lines)
-        lines = [line for line in lines if content.issuperset(line[3])]
-    if not lines:
+    page.finish()
+    if not page.texts:
         return ""
-    sizes = [len(text) for text, *_ in lines]
-    dense = dense_lines(sizes, [tags for _, tags, *_ in lines])
-    held: dict[tuple[int, str], int] = {}
-    for size, (_, _, around, _), taken in zip(sizes, lines, dense, strict=True):
-        for region in around if taken else ():
-            held[region] = held.get(region, 0) + size
-    total = sum(size for size, taken in zip(sizes, dense, strict=True) if taken)
-    enough = [r for r, size in held.items() if size >= REGIONS[r[1]] * total]
+    sizes = np.array([len(text) for text in page.texts])
+    tags, at, named = (np.array(x) for x in (page.line_tags, page.line_at, page.line_named))
+    lines = np.arange(len(sizes))
+    if named.any():
+        lines = np.flatnonzero(_content_lines(page, sizes, tags, at, named))
+        if not len(lines):
+            return ""
+        sizes, tags, at = sizes[lines], tags[lines], at[lines]
+    dense = dense_lines(sizes, tags)
+    held = page.held(sizes[dense], at[dense])
+    enough = [n for n, name in enumerate(page.names) if held[n] and held[n] >= REGIONS.get(name, np.inf) * held[0]]
     if enough:
         # numbers rise inwards: a whole article with what it holds, or else the innermost block
-        region = next((min(own) for name in ("article", "main") if (own := [r for r in enough if r[1] == name])), max(enough))
-        return " ".join(text for text, _, around, _ in lines if region in around)
-    first, last = np.flatnonzero(dense)[[0, -1]]
-    return " ".join(text for text, *_ in lines[first:last + 1])
+        region = next((min(own) for name in ("article", "main") if (own := [n for n in enough if page.names[n] == name])), max(enough))
+        lines = lines[(at >= region) & (at <= page.last[region])]
+    else:
+        first, last = np.flatnonzero(dense)[[0, -1]]
+        lines = lines[first:last + 1]
+    return " ".join(page.texts[k] for k in lines)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

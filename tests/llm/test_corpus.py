@@ -245,6 +245,22 @@ def test_main_text_in_elements_with_telling_names():
     assert main_text.main_text(f"<body><main><div class='with-sidebar'><h1>Head</h1>{body}</div>{side}</main></body>") == want
 
 
+@pytest.mark.parametrize("start", ["<div>", "<div class='ad'>", "<b>", "<b><p>x</p>", "</i><div>"])
+def test_many_open_elements_take_seconds(start):
+    began = time.monotonic()
+    main_text.main_text((start + "text ") * 100_000)
+    assert time.monotonic() - began < 30
+
+
+def test_main_text_of_tables(spark):
+    # made-up pages; the table's own text column gives way to the result
+    pages = spark.createDataFrame([(1, None, "a", "n"), (2, "", "b", "n"), (3, f"<p>{prose(30, 1)}", "c", None)], "page_id long, html string, text string, url string")
+    got = main_text.extract_main_text(pages)
+    assert got.columns == ["page_id", "url", "text", "n_chars"]
+    assert {tuple(r) for r in got.collect()} == {(1, "n", "", 0), (2, "n", "", 0), (3, None, prose(30, 1), 179)}
+    assert main_text.extract_main_text(pages.where("page_id > 3")).collect() == []
+
+
 def test_chat_round_trip(spark):
     # made-up turns with control strings inside
     for _ in range(2000):
