@@ -35,17 +35,10 @@ for _k, _members in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOP
 _CLASS[0x80:0xC0] = 10  # inner bytes of a character, not counted
 _CLASS[0xC0:] = 9
 CLASSES = 10
-_LONGEST = 7
 
 
-def _short_words(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Each word's bytes as one number; 0 for words of more than seven bytes."""
-    length = ends - starts
-    out = np.zeros(len(starts), dtype=np.int64)
-    for k in range(_LONGEST):
-        has = np.flatnonzero((length > k) & (length <= _LONGEST))
-        out[has] |= block.data[starts[has] + k].astype(np.int64) << (8 * k)
-    return out
+def word_hashes(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return Hasher(BYTE_VALUES[block.data])(starts, ends)
 
 
 def _class_counts(block: Block) -> np.ndarray:
@@ -63,9 +56,9 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             own = lang[block.first:block.first + len(block)]
             np.add.at(classes, own, _class_counts(block))
             starts, ends, at = block.words()
-            short, word_lang = _short_words(block, starts, ends), np.repeat(own, np.diff(at))
+            hashes, word_lang = word_hashes(block, starts, ends).view(np.int64), np.repeat(own, np.diff(at))
             for k in np.unique(own):
-                keys, counts = np.unique(short[word_lang == k], return_counts=True)
+                keys, counts = np.unique(hashes[word_lang == k], return_counts=True)
                 words[k].update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
         for k, name in enumerate(names):
             for kind, counts in (("class", dict(enumerate(classes[k].tolist()))), ("word", words[k])):
@@ -75,7 +68,7 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each language: class shares, its common words as sorted numbers, and their shares.
+    """For each language: class shares, its common words as sorted hashes, and their shares.
 
     The last share is that of all other words. The result has COMMON_WORDS
     words a language, however large the corpus is.
@@ -86,7 +79,7 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
               .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key"))
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
-    common = (counts.where("kind = 'class' or key <> 0").withColumn("place", place)
+    common = (counts.withColumn("place", place)
               .where(F.col("place") <= COMMON_WORDS).join(totals, ["lang", "kind"]))
     out: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
     found: dict[str, dict[str, list]] = {}
@@ -111,11 +104,11 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def _repeated_words(block: Block, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _repeated_words(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Per text, the words in five-word windows found twice or more in it."""
-    out = np.zeros(len(block), dtype=np.int64)
-    run = Hasher(Hasher(BYTE_VALUES[block.data])(starts, ends), 0xD1B54A32D192ED03)
-    first = np.arange(max(len(starts) - REPEAT_WIDTH + 1, 0))
+    out = np.zeros(len(at) - 1, dtype=np.int64)
+    run = Hasher(words, 0xD1B54A32D192ED03)
+    first = np.arange(max(len(words) - REPEAT_WIDTH + 1, 0))
     windows = run(first, first + REPEAT_WIDTH)
     for i in np.flatnonzero(np.diff(at) > REPEAT_WIDTH):
         own = windows[at[i]:at[i + 1] - REPEAT_WIDTH + 1]
@@ -142,6 +135,7 @@ def _judge(batches: Iterator[pa.RecordBatch], references: dict) -> Iterator[pa.R
         for block in blocks(batch.column(1)):
             starts, ends, at = block.words()
             n_words = np.diff(at)
+            hashes = word_hashes(block, starts, ends)
             points = block.code_point_counts()
             chars = np.concatenate([[0], np.cumsum(points[ends] - points[starts])])
             classes = _class_counts(block)
@@ -150,9 +144,9 @@ def _judge(batches: Iterator[pa.RecordBatch], references: dict) -> Iterator[pa.R
             found["word_chars"].append(chars[at[1:]] - chars[at[:-1]])
             found["n_symbols"].append(classes[:, 7])
             found["n_dup_lines"].append([_repeated_lines(raw[a:b]) for a, b in zip(block.at[:-1], block.at[1:], strict=True)])
-            found["n_repeat_words"].append(_repeated_words(block, starts, ends, at))
+            found["n_repeat_words"].append(_repeated_words(hashes, at))
             best = np.full((3, len(block)), np.inf)
-            words = _short_words(block, starts, ends)
+            words = hashes.view(np.int64)
             text = np.repeat(np.arange(len(block)), n_words)
             shares = classes / np.maximum(classes.sum(axis=1, keepdims=True), 1)
             for class_ref, keys, word_ref in references.values():

@@ -169,6 +169,16 @@ def test_quality_counts(spark, docs):
     assert quality.judge_quality(docs.selectExpr("*", "string(null) lang")).count() == len(DOCS)
 
 
+def test_common_words_of_any_length(spark, empty):
+    # made-up texts: words of many letters, each of several bytes
+    text = "который человек " * 30 + "слово"
+    block = next(quality.blocks(pa.array([text])))
+    words = quality.word_hashes(block, *block.words()[:2]).view(np.int64)
+    _, common, shares = quality.language_references(spark.createDataFrame([(text, "ru")], "text string, lang string"))["ru"]
+    assert set(common) == set(words) and sorted(shares)[-2:] == [30 / 61] * 2
+    assert quality.judge_quality(empty.selectExpr("*", "string(null) lang")).collect() == []
+
+
 def test_language(spark, docs):
     labelled = spark.createDataFrame([("en", "the house and the garden with them"), ("de", "das Haus und der Garten mit ihnen")], "lang string, text string")
     got = {r.text: r.lang_pred for r in language.identify_languages(
