@@ -75,8 +75,12 @@ def id_negatives(staged: DataFrame, key: str) -> DataFrame:
 
 
 def id_duplicates(staged: DataFrame, key: str) -> DataFrame:
-    """Ids (trailing spaces removed) on two or more distinct lines of one load."""
-    lines = staged.select(*LINE, rtrim_spaces(key).alias(key)).distinct()
+    """Ids (trailing spaces removed) on two or more distinct lines of one load.
+
+    Lines are dealt out before copies are dropped, so that no task has to remember
+    all lines of a large file.
+    """
+    lines = staged.select(*LINE, rtrim_spaces(key).alias(key)).repartition(*LINE).distinct()
     return (lines.groupBy("load_id", key).agg(F.count(F.lit(1)).alias("lines"))
             .filter(F.col("lines") >= 2))
 
