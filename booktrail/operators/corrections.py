@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from booktrail.functions.text import rtrim_spaces
+from booktrail.operators.relational import broadcast_if_small
 from booktrail.schemas import SALES
 
 COMPARED = [c for c in SALES.names if c != "sales_id"]
@@ -18,6 +19,10 @@ def sale_corrections(sales: DataFrame, batches: DataFrame) -> DataFrame:
     ordered by arrival, then load id.
     """
     lines = sales.withColumn("sid_key", rtrim_spaces("sales_id"))
+    # whole lines are only compared for sales that stand in several loads
+    resent = (lines.groupBy("sid_key").agg(F.min("load_id").alias("first"), F.max("load_id").alias("last"))
+              .filter(F.col("first") < F.col("last")).select("sid_key"))
+    lines = lines.join(broadcast_if_small(resent), "sid_key", "left_semi")
     per_load = lines.groupBy("sid_key", "load_id").agg(
         F.max_by(F.struct(*COMPARED), "line_no").alias("v"))
     per_load = per_load.join(batches.select("load_id", "received_at"), "load_id", "left")
