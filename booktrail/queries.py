@@ -437,7 +437,8 @@ def default_sales_load(batches: DataFrame) -> int | None:
 def upsert_sales_fact(spark, folder, load_id: int | None = None):
     t, checks = _sales_checks(spark, folder)
     load_id = load_id if load_id is not None else default_sales_load(t.load_batches)
-    batch = checks.filter(F.col("load_id") == F.lit(load_id))
+    staged = t.sale_feed.filter(F.col("load_id") == F.lit(load_id))
+    batch = rules.sales_line_checks(staged, t.book_feed, t.load_batches)
     new_fact, _, problems = fact.upsert_batch(t.sale_facts, batch)
     if problems.limit(1).count() > 0:
         return t.sale_facts
