@@ -398,8 +398,9 @@ def resolve_quarantine(spark, folder):
 
 
 def fact_change_summary(spark, folder):
-    t, q, kept = _kept(spark, folder)
-    return fact.change_summary(t.sale_facts, kept, q, t.load_batches)
+    t, _, kept = _kept(spark, folder)
+    lines = staging.distinct_lines(t.sale_feed.select("load_id", "line_no"))
+    return fact.change_summary(t.sale_facts, kept, lines, t.load_batches)
 
 
 def default_as_of_time(batches: DataFrame):

@@ -120,3 +120,25 @@ def test_staged_key_deletions_flags_orphans(spark):
     got = {r.sales_id: (r.first_load_id, r.reinserted)
            for r in fact.staged_key_deletions(base, sales, books, batches).collect()}
     assert got == {"10": (2, True), "22": (4, False)}
+
+
+def test_fact_table_takes_one_pass_over_checked_lines(spark):
+    _, _, batches, checks = _line_checks(spark)
+    kept = fact.kept_fact_rows(rules.quarantine_reasons(checks))
+    for table in (fact.apply_in_order(fact_table(spark), kept), fact.fold_loads(fact_table(spark), kept)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("RepartitionByExpression") == 1
+
+
+def test_catalogue_is_no_longer_than_its_versions(spark):
+    """The table joined to the sales has a row per book version, not per sales load that asks for the book."""
+    from booktrail.operators.catalogue import catalogue_versions
+    at = [dt.datetime(2024, 1, d) for d in (1, 2, 2, 3)]
+    batches = spark.createDataFrame(list(zip((1, 2, 3, 4), at)), "load_id bigint, received_at timestamp")
+    books = spark.createDataFrame([("7 ", "t", "a", "g", "d", "PL", p, "0.05", "1", load, 2) for load, p in ((1, "1"), (2, "2"), (3, "3"), (4, "4"))],
+                                  "book_id string, title string, author string, genre string, descr string, country string,"
+                                  "netto_value string, vat string, brutto_value string, load_id bigint, line_no bigint")
+    rows = sorted((r.current_from, r.current_to, [b.book_load_id for b in r.books])
+                  for r in catalogue_versions(books, batches).filter("current_to is not null").collect())
+    assert rows == [(at[0], at[1], [1]), (at[1], at[3], [3])]
+    assert catalogue_versions(books, batches).count() == 3
