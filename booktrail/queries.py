@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from booktrail.operators import (analytics, approx, audit, catalogue, clients, fact, generate,
                                  insights, rules, staging, xml_reports)
+from booktrail.operators.relational import persist_tracked
 from booktrail.schemas import BOOKS, SALES
 from booktrail.sources.feed import decode_feed_lines as _decode
 from booktrail.sources.feed import parse_feed_lines as _parse
@@ -394,6 +395,9 @@ def resolve_quarantine(spark, folder):
     """Each quarantined sales line with the later load that settled it, if any."""
     from booktrail.operators.resolution import resolve_quarantine as run
     t, q, _ = _kept(spark, folder)
+    # every step below reads the lines again, so they are checked once
+    q = persist_tracked(q.select("load_id", "line_no", "sales_id", "sid_key", catalogue.BOOK_KEY, "received_at",
+                                 "unit_price", "netto_value", "brutto_value", "kept", "reasons"))
     return run(q, t.book_feed, t.load_batches)
 
 
@@ -436,7 +440,7 @@ def default_sales_load(batches: DataFrame) -> int | None:
 
 
 def upsert_sales_fact(spark, folder, load_id: int | None = None):
-    t, checks = _sales_checks(spark, folder)
+    t = _t(spark, folder)
     load_id = load_id if load_id is not None else default_sales_load(t.load_batches)
     staged = t.sale_feed.filter(F.col("load_id") == F.lit(load_id))
     batch = rules.sales_line_checks(staged, t.book_feed, t.load_batches)
