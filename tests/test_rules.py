@@ -79,6 +79,13 @@ def test_apply_in_order_equals_sequential_loads(spark):
     assert by_id["11"].brutto_value == Decimal("20.30") and by_id["20"].vat == Decimal("0.23")
 
 
+def test_checked_lines_are_applied_without_another_shuffle(spark):
+    *_, checks = _line_checks(spark)
+    out = fact.apply_in_order(fact_table(spark), fact.kept_fact_rows(rules.quarantine_reasons(checks)))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(sid_key") == 2  # the staged lines and the fact table
+
+
 def test_apply_twice_equals_once(spark):
     *_, checks = _line_checks(spark)
     kept = fact.kept_fact_rows(rules.quarantine_reasons(checks))
