@@ -259,9 +259,14 @@ def validate_books_suite(spark, folder):
     return rules.validate_books_suite(_t(spark, folder).book_feed)
 
 
+def _sales_rows(spark, folder):
+    t = _t(spark, folder)
+    return t, rules.sales_row_checks(t.sale_feed, t.book_feed, t.load_batches)
+
+
 def validate_sales_suite(spark, folder):
-    t, checks = _sales_checks(spark, folder)
-    return rules.validate_sales_suite(t.sale_feed, t.book_feed, t.load_batches, checks)
+    t = _t(spark, folder)
+    return rules.validate_sales_suite(t.sale_feed, t.book_feed, t.load_batches)
 
 
 def rule_counts_all(spark, folder):
@@ -477,8 +482,8 @@ def generate_sales(spark, folder, seed: int = 1, n: int | None = None, as_of=Non
 
 def log_suite_failures(spark, folder):
     from booktrail.plans.load_cycle import log_suite_failures as run
-    t, checks = _sales_checks(spark, folder)
-    return run(t.sale_feed, t.book_feed, t.load_batches, t.audit_errors, checks)
+    t = _t(spark, folder)
+    return run(t.sale_feed, t.book_feed, t.load_batches, t.audit_errors)
 
 
 def run_sales_load(spark, folder, load_id: int | None = None, out_dir: str | None = None):
