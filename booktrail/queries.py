@@ -270,8 +270,8 @@ def validate_sales_suite(spark, folder):
 
 
 def rule_counts_all(spark, folder):
-    t, checks = _sales_checks(spark, folder)
-    return rules.rule_counts_all(t.sale_feed, t.book_feed, t.load_batches, checks)
+    t = _t(spark, folder)
+    return rules.rule_counts_all(t.sale_feed, t.book_feed, t.load_batches)
 
 
 def quarantine_sales(spark, folder):
@@ -286,34 +286,34 @@ def sale_dates_not_past(spark, folder):
 
 
 def sale_book_missing(spark, folder):
-    _, checks = _sales_checks(spark, folder)
-    return checks.filter(F.col("r_book")).select("load_id", "line_no", "book_id")
+    _, rows = _sales_rows(spark, folder)
+    return rows.filter(F.col("r_book")).select("load_id", "line_no", "book_id").distinct()
 
 
 def sale_price_mismatch(spark, folder):
     from booktrail.functions.text import differs, rtrim_spaces
-    _, checks = _sales_checks(spark, folder)
-    pairs = checks.select("load_id", "line_no", "unit_price", F.explode("books").alias("b"))
+    _, rows = _sales_rows(spark, folder)
+    pairs = rows.select("load_id", "line_no", "unit_price", F.explode("books").alias("b"))
     return (pairs.filter(differs(rtrim_spaces("unit_price"), rtrim_spaces(F.col("b.netto_value"))))
             .select("load_id", "line_no", F.col("b.book_load_id").alias("book_load_id"),
                     F.col("b.book_line_no").alias("book_line_no"), F.col("b.book_id").alias("book_id"),
-                    "unit_price", F.col("b.netto_value").alias("book_netto_value")))
+                    "unit_price", F.col("b.netto_value").alias("book_netto_value")).distinct())
 
 
 def sale_net_mismatch(spark, folder):
-    _, checks = _sales_checks(spark, folder)
-    return checks.filter(F.col("r_net")).select(
+    _, rows = _sales_rows(spark, folder)
+    return rows.filter(F.col("r_net")).select(
         "load_id", "line_no", "netto_value",
-        rules.expected_netto(F.col("unit_price"), F.col("quantity_sold")).alias("expected_netto"))
+        rules.expected_netto(F.col("unit_price"), F.col("quantity_sold")).alias("expected_netto")).distinct()
 
 
 def sale_gross_mismatch(spark, folder):
-    _, checks = _sales_checks(spark, folder)
-    pairs = checks.select("load_id", "line_no", "netto_value", "brutto_value", F.explode("books").alias("b"))
+    _, rows = _sales_rows(spark, folder)
+    pairs = rows.select("load_id", "line_no", "netto_value", "brutto_value", F.explode("books").alias("b"))
     return (pairs.filter(rules.gross_breaks(F.col("brutto_value"), F.col("netto_value"), F.col("b.vat")))
             .select("load_id", "line_no", F.col("b.book_load_id").alias("book_load_id"),
                     F.col("b.book_line_no").alias("book_line_no"), "brutto_value",
-                    rules.expected_brutto(F.col("netto_value"), F.col("b.vat")).alias("expected_brutto")))
+                    rules.expected_brutto(F.col("netto_value"), F.col("b.vat")).alias("expected_brutto")).distinct())
 
 
 def quality_scorecard_by_load(spark, folder):
