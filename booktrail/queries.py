@@ -317,15 +317,12 @@ def sale_gross_mismatch(spark, folder):
 
 
 def quality_scorecard_by_load(spark, folder):
-    from booktrail.functions.text import parse_iso_date
-    t, checks = _sales_checks(spark, folder)
-    q = rules.quarantine_reasons(checks)
-    late = parse_iso_date("sale_date") < F.date_sub("as_of", 30)
-    per_load = q.groupBy("load_id").agg(
+    t, rows = _sales_rows(spark, folder)
+    per_load = rules.line_quality(rows).groupBy("load_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kept")).alias("kept"),
         F.count_if(~F.col("kept")).alias("quarantined"),
-        F.count_if(F.coalesce(late, F.lit(False))).alias("late_lines"))
+        F.count_if(F.col("late")).alias("late_lines"))
     delivered = t.sale_feed.groupBy("load_id").agg(F.count(F.lit(1)).alias("delivered_rows"))
     b = t.load_batches.select("load_id", "received_at", "as_of")
     return (delivered.join(per_load, "load_id").join(b, "load_id", "left")
