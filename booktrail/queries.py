@@ -370,13 +370,12 @@ def staged_key_deletions(spark, folder):
 
 
 def _kept(spark, folder):
-    t, checks = _sales_checks(spark, folder)
-    q = rules.quarantine_reasons(checks)
-    return t, q, fact.kept_fact_rows(q)
+    t, rows = _sales_rows(spark, folder)
+    return t, fact.kept_rows_of(rows)
 
 
 def process_loads_in_order(spark, folder):
-    t, _, kept = _kept(spark, folder)
+    t, kept = _kept(spark, folder)
     return fact.apply_in_order(t.sale_facts, kept)
 
 
@@ -389,14 +388,15 @@ def load_delivered_files(spark, folder):
 
 def fact_log_compaction(spark, folder):
     """The fact table with all sales loads folded in, each row with the load it comes from."""
-    t, _, kept = _kept(spark, folder)
+    t, kept = _kept(spark, folder)
     return fact.fold_loads(t.sale_facts, kept).drop("applied_at")
 
 
 def resolve_quarantine(spark, folder):
     """Each quarantined sales line with the later load that settled it, if any."""
     from booktrail.operators.resolution import resolve_quarantine as run
-    t, q, _ = _kept(spark, folder)
+    t, checks = _sales_checks(spark, folder)
+    q = rules.quarantine_reasons(checks)
     # every step below reads the lines again, so they are checked once
     q = persist_tracked(q.select("load_id", "line_no", "sales_id", "sid_key", catalogue.BOOK_KEY, "received_at",
                                  "unit_price", "netto_value", "brutto_value", "kept", "reasons"))
@@ -404,7 +404,7 @@ def resolve_quarantine(spark, folder):
 
 
 def fact_change_summary(spark, folder):
-    t, _, kept = _kept(spark, folder)
+    t, kept = _kept(spark, folder)
     lines = staging.distinct_lines(t.sale_feed.select("load_id", "line_no"))
     return fact.change_summary(t.sale_facts, kept, lines, t.load_batches)
 
@@ -422,7 +422,7 @@ def default_as_of_time(batches: DataFrame):
 
 
 def fact_as_of(spark, folder, as_of_time=None):
-    t, _, kept = _kept(spark, folder)
+    t, kept = _kept(spark, folder)
     ts = as_of_time if as_of_time is not None else default_as_of_time(t.load_batches)
     if ts is None:
         return t.sale_facts
@@ -430,7 +430,7 @@ def fact_as_of(spark, folder, as_of_time=None):
 
 
 def incremental_monthly_totals(spark, folder):
-    t, _, kept = _kept(spark, folder)
+    t, kept = _kept(spark, folder)
     return analytics.monthly_sales_by_country(fact.apply_in_order(t.sale_facts, kept))
 
 
