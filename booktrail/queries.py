@@ -422,11 +422,12 @@ def default_as_of_time(batches: DataFrame):
 
 
 def fact_as_of(spark, folder, as_of_time=None):
-    t, kept = _kept(spark, folder)
+    t, rows = _sales_rows(spark, folder)
     ts = as_of_time if as_of_time is not None else default_as_of_time(t.load_batches)
     if ts is None:
         return t.sale_facts
-    return fact.apply_in_order(t.sale_facts, kept.filter(F.col("received_at") <= F.lit(ts)))
+    # repeated ids are looked for within a load, so later loads can go first
+    return fact.apply_in_order(t.sale_facts, fact.kept_rows_of(rows.filter(F.col("received_at") <= F.lit(ts))))
 
 
 def incremental_monthly_totals(spark, folder):
