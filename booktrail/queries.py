@@ -404,7 +404,8 @@ def resolve_quarantine(spark, folder):
 
 
 def fact_change_summary(spark, folder):
-    t, kept = _kept(spark, folder)
+    t, rows = _sales_rows(spark, folder)
+    kept = fact.kept_marks_of(rows)
     lines = staging.distinct_lines(t.sale_feed.select("load_id", "line_no"))
     return fact.change_summary(t.sale_facts, kept, lines, t.load_batches)
 
