@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from booktrail import queries
-from booktrail.operators import fact, rules
+from booktrail.operators import fact, relational, rules
 from booktrail.schemas import FACT_COLUMNS, FACT_SCHEMA
 from tests.fixtures import fact_table, tables
 
@@ -66,3 +66,13 @@ def test_changes_are_told_by_marks_as_by_whole_rows(spark, folder):
     found = queries.fact_change_summary(spark, folder)
     got = {(r.load_id, k): r[k] for r in found.collect() for k in ("inserted", "updated", "unchanged") if r[k]}
     assert got == dict(expected) and {k for _, k in got} == {"inserted", "updated", "unchanged"}
+
+
+def test_lines_are_not_sorted_to_meet_a_large_catalogue(spark, monkeypatch):
+    books, sales, batches = tables(spark)
+    expected = _rows(rules.sales_row_checks(sales, books, batches))
+    monkeypatch.setattr(relational.broadcast_if_small, "__defaults__", (0, None))
+    found = rules.sales_row_checks(sales, books, batches)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan.split("InMemoryRelation")[0]
+    assert _rows(found) == expected
