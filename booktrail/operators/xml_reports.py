@@ -4,8 +4,9 @@ Each report gives one row per fact row with that sale's XML element, and can
 write the whole document. A document is written as ordered fragments (opening
 tags of each group, its sale elements, closing tags), each with sort keys; a
 global sort range-partitions them, so a very large client, book or country is
-spread over many tasks instead of being gathered into one row. The part files,
-read in name order, form the document.
+spread over many tasks instead of being gathered into one row. Sales are sorted as
+bare values, which are far shorter than their markup, and written as elements
+afterwards. The part files, read in name order, form the document.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ FLAT_FIELDS = _HEAD + [("ClientName", "client_name", "text"), ("ClientNip", "cli
 CLIENT_FIELDS = _HEAD + [("BookId", "book_id", "text")] + AMOUNTS
 BOOK_FIELDS = _HEAD + AMOUNTS
 COUNTRY_FIELDS = _HEAD[1:] + AMOUNTS
+COUNTRY_ATTRIBUTES = [("BookId", "book_id"), ("ClientName", "client_name"), ("ClientNip", "client_nip")]
 
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
@@ -49,8 +51,7 @@ def book_elements(fact: DataFrame) -> DataFrame:
 
 
 def country_elements(fact: DataFrame) -> DataFrame:
-    attrs = [("BookId", F.col("book_id")), ("ClientName", F.col("client_name")),
-             ("ClientNip", F.col("client_nip"))]
+    attrs = [(tag, F.col(c)) for tag, c in COUNTRY_ATTRIBUTES]
     return fact.select("country", "sales_id", xml.wrap("Sale", _children(COUNTRY_FIELDS), attrs).alias("xml"))
 
 
@@ -61,6 +62,12 @@ def _frag(df: DataFrame, top: int, keys: list[Column], line: Column) -> DataFram
                      line.alias("line"))
 
 
+def _sales(fact: DataFrame, keys: list[Column], tag: str, fields, attributes=()) -> DataFrame:
+    """A fragment per sale with its values in a column named ``tag``, attributes marked by an @; ``ordered_lines`` writes them."""
+    values = F.struct(*[F.col(c).alias(f"@{name}") for name, c in attributes], *[F.col(c).alias(name) for name, c, _ in fields])
+    return fact.select(F.lit(1).alias("k0"), *[k.alias(f"k{i + 1}") for i, k in enumerate(keys)], values.alias(tag))
+
+
 def _document(root: str, body: list[DataFrame], n_keys: int, spark_df: DataFrame) -> DataFrame:
     blanks = [F.lit("")] * n_keys
     one = spark_df.sparkSession.range(1)
@@ -68,7 +75,7 @@ def _document(root: str, body: list[DataFrame], n_keys: int, spark_df: DataFrame
     tail = _frag(one, 2, blanks, F.lit(f"</{root}>"))
     out = head
     for b in body + [tail]:
-        out = out.unionByName(b)
+        out = out.unionByName(b, allowMissingColumns=True)
     return out
 
 
@@ -77,8 +84,7 @@ def _keys_text(*cols: Column) -> list[Column]:
 
 
 def flat_document(fact: DataFrame) -> DataFrame:
-    sales = flat_elements(fact)
-    body = _frag(sales, 1, _keys_text(F.col("sales_id")), F.col("xml"))
+    body = _sales(fact, _keys_text(F.col("sales_id")), "SalesData", FLAT_FIELDS)
     return _document("SalesDataCollection", [body], 1, fact)
 
 
@@ -88,7 +94,7 @@ def client_document(fact: DataFrame) -> DataFrame:
     attrs = [("ClientName", name), ("ClientNip", nip)]
     body = [
         _frag(clients, 1, [name, nip, F.lit("0"), F.lit("")], F.concat(xml.open_tag("Client", attrs), F.lit("<Sales>"))),
-        _frag(client_elements(fact), 1, [name, nip, F.lit("1"), sid], F.col("xml")),
+        _sales(fact, [name, nip, F.lit("1"), sid], "Sale", CLIENT_FIELDS),
         _frag(clients, 1, [name, nip, F.lit("2"), F.lit("")], F.lit("</Sales></Client>")),
     ]
     return _document("ClientsSalesDataCollection", body, 4, fact)
@@ -104,7 +110,7 @@ def book_document(fact: DataFrame) -> DataFrame:
               F.concat(xml.open_tag("Book", [("BookId", book)]), F.lit("<Clients>"))),
         _frag(pairs, 1, [book, F.lit("1"), name, nip, F.lit("0"), e],
               F.concat(xml.open_tag("Client", [("ClientName", name), ("ClientNip", nip)]), F.lit("<Sales>"))),
-        _frag(book_elements(fact), 1, [book, F.lit("1"), name, nip, F.lit("1"), sid], F.col("xml")),
+        _sales(fact, [book, F.lit("1"), name, nip, F.lit("1"), sid], "Sale", BOOK_FIELDS),
         _frag(pairs, 1, [book, F.lit("1"), name, nip, F.lit("2"), e], F.lit("</Sales></Client>")),
         _frag(books, 1, [book, F.lit("2"), e, e, e, e], F.lit("</Clients></Book>")),
     ]
@@ -117,7 +123,7 @@ def country_document(fact: DataFrame) -> DataFrame:
     body = [
         _frag(countries, 1, [country, F.lit("0"), F.lit("")],
               F.concat(xml.open_tag("Country", [("Country", country)]), F.lit("<Sales>"))),
-        _frag(country_elements(fact), 1, [country, F.lit("1"), sid], F.col("xml")),
+        _sales(fact, [country, F.lit("1"), sid], "Sale", COUNTRY_FIELDS, COUNTRY_ATTRIBUTES),
         _frag(countries, 1, [country, F.lit("2"), F.lit("")], F.lit("</Sales></Country>")),
     ]
     return _document("CountriesSalesDataCollection", body, 3, fact)
@@ -134,7 +140,15 @@ DOCUMENTS = {
 def ordered_lines(fragments: DataFrame) -> DataFrame:
     """Document lines in document order: a global sort on the fragment keys."""
     keys = [c for c in fragments.columns if c.startswith("k")]
-    return fragments.orderBy(*keys).select("line")
+    kinds = {tag: kind for tag, _, kind in FLAT_FIELDS}
+    lines = [F.col("line")]
+    for tag in fragments.columns:
+        if tag not in (*keys, "line"):
+            names, value = fragments.schema[tag].dataType.names, F.col(tag)
+            children = xml.elements([(n, xml.as_text(value[n], kinds[n])) for n in names if not n.startswith("@")])
+            element = xml.wrap(tag, children, [(n[1:], value[n]) for n in names if n.startswith("@")])
+            lines.append(F.when(value.isNotNull(), element))
+    return fragments.orderBy(*keys).select(F.coalesce(*lines).alias("line"))
 
 
 def write_document(fragments: DataFrame, path: str) -> None:

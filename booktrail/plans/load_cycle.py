@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from booktrail.operators import audit, fact, rules, xml_reports
 from booktrail.operators.catalogue import BOOK_KEY, book_lines
+from booktrail.operators.relational import persist_tracked
 from booktrail.schemas import ERROR_DETAIL_SCHEMA, ERROR_LOG_SCHEMA
 from booktrail.sources.files import replace_path, staging_path
 from booktrail.sources.versions import VersionedTable
@@ -64,7 +65,7 @@ def _explode_first(first: DataFrame, names: list[str], kind: str) -> DataFrame:
 def suite_failures(sales: DataFrame, books: DataFrame, batches: DataFrame, load_id: int) -> DataFrame:
     """(suite, rule, logged_value) of the books and sales suites' first failures for one load."""
     at = batches.filter(F.col("load_id") == load_id).select("received_at").first()[0]
-    books_part = _books_failure(catalogue_at(books, batches, at))
+    books_part = _books_failure(persist_tracked(catalogue_at(books, batches, at)))
     batch = sales.filter(F.col("load_id") == F.lit(load_id))
     checks = rules.sales_line_checks(batch, books, batches)
     loads = batches.filter(F.col("load_id") == load_id).select("load_id").join(

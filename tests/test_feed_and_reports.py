@@ -197,3 +197,15 @@ def test_delivered_file_is_read_as_code_page_1250(spark, scratch):
     with open(path, "wb") as f:
         f.write(("\t".join(BOOKS.names) + "\r\n" + "\t".join(line) + "\r\n").encode("cp1250"))
     assert [tuple(r) for r in load_delimited_file(spark, path, BOOKS, 7).collect()] == [(*line, 7)]
+
+
+def test_documents_sort_values_and_hold_the_elements_of_the_reports(spark):
+    fact = fact_table(spark, FACT)
+    elements = {"flat": xml_reports.flat_elements, "by_client": xml_reports.client_elements,
+                "by_book": xml_reports.book_elements, "by_country": xml_reports.country_elements}
+    for name, build in xml_reports.DOCUMENTS.items():
+        lines = xml_reports.ordered_lines(build(fact))
+        written = [r.line for r in lines.collect()]
+        assert sorted(x for x in written if "<SalesId>" in x) == sorted(r.xml for r in elements[name](fact).collect()), name
+        plan = lines._jdf.queryExecution().optimizedPlan().toString()
+        assert "<SalesId>" in plan.split("Sort [")[0] and "<SalesId>" not in plan.split("Sort [")[1], name
